@@ -69,3 +69,27 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -
         batch = batch.distinct()
     fresh = batch.join(target.select(*keys), list(keys), "left_anti")
     return target.unionByName(fresh)
+
+
+def upsert_tagged(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
+                  outcome_col: str = "_outcome") -> DataFrame:
+    """``upsert`` that also tags each row: 'inserted', 'updated', 'unchanged', or NULL when untouched.
+
+    One full outer join on the keys yields the merged table and the
+    outcome of every batch key in the same pass, so writing the table and
+    counting outcomes (with ``observe``) needs a single job.
+    """
+    if target is None:
+        return batch.withColumn(outcome_col, F.lit("inserted"))
+    batch = batch.select(*target.columns)
+    values = [c for c in target.columns if c not in keys]
+    t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in values], F.lit(True).alias("_in_t"))
+    b = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in values], F.lit(True).alias("_in_b"))
+    joined = t.join(b, list(keys), "full_outer")
+    in_b = F.coalesce(F.col("_in_b"), F.lit(False))
+    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
+    outcome = (F.when(~in_b, F.lit(None).cast("string")).when(~in_t, F.lit("inserted"))
+               .when(rows_differ("_b_", "_t_", values), F.lit("updated")).otherwise(F.lit("unchanged")))
+    return joined.select(
+        *keys, *[F.when(in_b, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in values],
+        outcome.alias(outcome_col)).select(*target.columns, outcome_col)

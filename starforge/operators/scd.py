@@ -83,21 +83,30 @@ def replay_history(polls: DataFrame, key: str, order_col: str, tracked: Sequence
         .agg(F.max_by(F.struct(*values), F.col("_prio")).alias("_v"))
         .select(key, "effective_from", *[F.col("_v")[c].alias(c) for c in values])
     )
+    seen = rows.groupBy(key).agg(F.max("_ord").alias("last_seen_at"))
     nxt = F.lead("effective_from").over(Window.partitionBy(key).orderBy("effective_from"))
-    return versions.select(
+    return versions.join(seen, key, "left").select(
         key, "effective_from",
         F.coalesce(F.date_sub(nxt, 1), F.lit(FAR_FUTURE)).alias("effective_to"),
         nxt.isNull().alias("is_current"),
-        *values,
+        *values, "last_seen_at",
     )
 
 
 def continue_history(dimension: DataFrame, polls: DataFrame, key: str, order_col: str,
                      tracked: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     """Apply new polls to an existing type-2 dimension (key, effective_from, effective_to,
-    is_current, tracked..., extra...).  Closed versions of touched keys stay as they were."""
-    cols = [key, "effective_from", "effective_to", "is_current", *tracked, *extra]
+    is_current, tracked..., extra..., last_seen_at).
+
+    Polls at or before a key's ``last_seen_at`` were applied already and are
+    skipped, so offering the same feed again changes nothing.  Closed
+    versions of touched keys stay as they were.
+    """
+    cols = [key, "effective_from", "effective_to", "is_current", *tracked, *extra, "last_seen_at"]
     dimension = dimension.select(*cols)
+    seen = dimension.filter(F.col("is_current")).select(key, F.col("last_seen_at").alias("_seen"))
+    polls = polls.join(seen, key, "left").filter(
+        F.col("_seen").isNull() | (F.col(order_col) > F.col("_seen"))).drop("_seen")
     touched = polls.select(key).distinct()
     current = dimension.filter(F.col("is_current")).join(touched, key, "left_semi")
     replayed = replay_history(polls, key, order_col, tracked, extra, current=current)

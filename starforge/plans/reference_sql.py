@@ -461,3 +461,46 @@ REFERENCE_SQL = {
     "fingerprint_diff": FINGERPRINT_DIFF, "capped_backlog_drain": CAPPED_BACKLOG_DRAIN,
     "load_carrier_dimension": LOAD_CARRIER_DIMENSION,
 }
+
+PRODUCT_VERSIONS = f"""
+polls AS (
+  SELECT DISTINCT p.id, p.extracted_at, {norm('p.name')} AS name, {norm('p.description')} AS description,
+         coalesce(f.path[1], 'N/A') AS l1, coalesce(f.path[2], 'N/A') AS l2, coalesce(f.path[3], 'N/A') AS l3,
+         p.current_price AS price
+  FROM shop_products p LEFT JOIN flat f ON f.category_id = p.category_id
+  WHERE p.current_price >= 0),
+seq AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY extracted_at) AS rn,
+         lag(struct_pack(name, description, l1, l2, l3, price)) OVER (PARTITION BY id ORDER BY extracted_at) AS prev
+  FROM polls),
+firsts AS (SELECT id, DATE '1900-01-01' AS vfrom, l1 FROM seq WHERE rn = 1),
+change_days AS (
+  SELECT DISTINCT id, CAST(extracted_at AS DATE) AS vfrom FROM seq
+  WHERE rn > 1 AND (prev.name IS DISTINCT FROM name OR prev.description IS DISTINCT FROM description
+                    OR prev.l1 IS DISTINCT FROM l1 OR prev.l2 IS DISTINCT FROM l2 OR prev.l3 IS DISTINCT FROM l3
+                    OR prev.price IS DISTINCT FROM price)),
+day_last AS (SELECT id, CAST(extracted_at AS DATE) AS vfrom, arg_max(l1, extracted_at) AS l1 FROM polls GROUP BY 1, 2),
+vers AS (SELECT * FROM firsts UNION ALL SELECT c.id, c.vfrom, d.l1 FROM change_days c JOIN day_last d USING (id, vfrom)),
+versions AS (
+  SELECT id, vfrom, coalesce(lead(vfrom) OVER (PARTITION BY id ORDER BY vfrom) - INTERVAL 1 DAY,
+                             DATE '9999-12-31') AS vto, l1
+  FROM vers)
+"""
+
+NET_SALES_BY_MONTH_CATEGORY = f"""
+WITH RECURSIVE {FLATTEN}, {VALID_LINES}, {USER_GROUPS}, {PRODUCT_VERSIONS},
+sellers AS (SELECT DISTINCT seller_id AS id FROM shop_products WHERE seller_id IN (SELECT id FROM shop_users)),
+fact AS (
+  SELECT s.*, v.l1 FROM sales s
+  JOIN versions v ON v.id = s.product_id AND s.order_day BETWEEN v.vfrom AND v.vto
+  WHERE s.customer_user_id IN (SELECT id FROM c)
+    AND s.seller_user_id IN (SELECT id FROM sellers)
+    AND s.address_id IN (SELECT shipping_address_id FROM shop_orders)
+    AND s.date_key BETWEEN 20200101 AND 20301231)
+SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST(date_key // 100 % 100 AS INTEGER) AS month_num,
+       l1 AS category_level1, count(*) AS lines, sum(subtotal) AS gross, sum(allocated_discount) AS discount,
+       sum(subtotal) - sum(allocated_discount) AS net
+FROM fact GROUP BY 1, 2, 3
+"""
+
+REFERENCE_SQL["net_sales_by_month_category"] = NET_SALES_BY_MONTH_CATEGORY

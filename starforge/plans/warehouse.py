@@ -135,7 +135,8 @@ def build_dimensions(spark: SparkSession, cleaned: dict[str, tuple[DataFrame, Da
 
 # ----------------------------------------------------------------------------- resolution helpers
 def _member(df: DataFrame, dim: DataFrame, left: str, right: str, flag: str) -> DataFrame:
-    keys = dim.select(F.col(right).alias("_mk")).distinct().withColumn(flag, F.lit(1))
+    """Flag rows whose ``left`` value is a member of ``dim`` (which holds one row per ``right``)."""
+    keys = dim.select(F.col(right).alias("_mk"), F.lit(1).alias(flag))
     return df.join(keys, df[left] == keys["_mk"], "left").drop("_mk")
 
 

@@ -26,12 +26,24 @@ def _numeric(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, NumericType)
 
 
-def number_rows(df: DataFrame, order: Sequence[str], out_col: str, start: int = 1) -> DataFrame:
-    """Number rows 0.. in ``order`` (ascending, distinct keys expected), plus ``start``."""
+# Up to this many rows are numbered in one ordered task; beyond it, rows are bucketed.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def number_rows(df: DataFrame, order: Sequence[str], out_col: str, start: int = 1,
+                known_rows: int | None = None) -> DataFrame:
+    """Number rows in ``order`` (ascending, distinct keys expected) from ``start``.
+
+    ``known_rows`` is a row count the caller has already measured; when it is
+    at most ``SINGLE_TASK_ROWS`` the rows are numbered in one ordered task and
+    the bucketing pass is skipped.
+    """
     spark = df.sparkSession
     n = _bucket_count(df)
     first = order[0]
-    if _numeric(df, first):
+    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
+        bucketed = df.withColumn("_bucket", F.lit(0))
+    elif _numeric(df, first):
         probs = [i / n for i in range(1, n)]
         bounds = sorted({b for b in df.approxQuantile(first, probs, 0.001) if b is not None})
         bucket = F.lit(0)
@@ -58,17 +70,18 @@ def number_rows(df: DataFrame, order: Sequence[str], out_col: str, start: int =
 
 
 def assign_surrogate_keys(members: DataFrame, existing: DataFrame | None, natural_key: Sequence[str],
-                          key_col: str) -> DataFrame:
+                          key_col: str, known_rows: int | None = None) -> DataFrame:
     """Keys for all members: existing members keep theirs, new ones continue after the maximum.
 
     ``members`` holds one row per natural key; ``existing`` holds
     (natural key..., key_col) of the current dimension, or None when empty.
+    ``known_rows`` is an upper bound on the members, if already measured.
     Returns ``members`` with ``key_col`` and ``is_new``.
     """
     if existing is None:
-        return number_rows(members, natural_key, key_col, 1).withColumn("is_new", F.lit(True))
+        return number_rows(members, natural_key, key_col, 1, known_rows).withColumn("is_new", F.lit(True))
     known = members.join(existing.select(*natural_key, key_col), list(natural_key), "inner")
     fresh = members.join(existing.select(*natural_key), list(natural_key), "left_anti")
     top = existing.agg(F.coalesce(F.max(key_col), F.lit(0)).alias("_top")).first()["_top"]
-    numbered = number_rows(fresh, natural_key, key_col, int(top) + 1)
+    numbered = number_rows(fresh, natural_key, key_col, int(top) + 1, known_rows)
     return known.withColumn("is_new", F.lit(False)).unionByName(numbered.withColumn("is_new", F.lit(True)))

@@ -355,10 +355,10 @@ class Cycle:
             nk = TABLE_KEYS[table]
             members = cleaned[dataset][0]
             prior = old[table]
+            offered = result_count(metrics, "Transform", dataset)
             keyed = assign_surrogate_keys(members, None if prior is None else prior.select(*nk, key_col), nk,
-                                          key_col).drop("is_new")
+                                          key_col, known_rows=offered).drop("is_new")
             batch = keyed.select(key_col, *members.columns)
-            offered = result_count(metrics, "Transform", dataset)
             write(table, upsert_tagged(prior, batch, nk), offered, t)
 
         # carriers: one member per name ignoring case and accents, insert-only
@@ -372,11 +372,11 @@ class Cycle:
                               F.collate(seen["carrier_name"], warehouse.CARRIER_COLLATION)
                               == F.collate(F.col("_old"), warehouse.CARRIER_COLLATION), "left_anti")
         keyed = assign_surrogate_keys(fresh, None if prior is None else prior.select("carrier_name", "carrier_key"),
-                                      ["carrier_name"], "carrier_key").drop("is_new")
+                                      ["carrier_name"], "carrier_key",
+                                      known_rows=result_count(metrics, "Transform", "shipment")).drop("is_new")
         carriers = keyed.select("carrier_key", "carrier_name").withColumn("_outcome", F.lit("inserted"))
         merged = carriers if prior is None else prior.withColumn("_outcome", F.lit("unchanged")).unionByName(carriers)
-        write("dim_carrier", merged, -1, t)
-        result.offered["dim_carrier"] = result.table_rows["dim_carrier"]
+        write("dim_carrier", merged, seen.count(), t)
 
         # type-2 products
         t = Timer()
@@ -388,8 +388,10 @@ class Cycle:
             versions = continue_history(prior.drop("product_key"), polls, "product_id", "extracted_at",
                                         warehouse.PRODUCT_TRACKED)
         nk = TABLE_KEYS["dim_product"]
+        # A product has at most one version per accepted poll, so the poll count bounds the versions.
         keyed = assign_surrogate_keys(versions, None if prior is None else prior.select(*nk, "product_key"), nk,
-                                      "product_key").drop("is_new")
+                                      "product_key", known_rows=result_count(metrics, "Transform", "product")
+                                      + (0 if prior is None else result_count_rows(prior))).drop("is_new")
         dim_product, _ = self._stage(keyed.select("product_key", *versions.columns), run_id, "dim_product")
         write("dim_product", upsert_tagged(prior, dim_product, nk), result_count(metrics, "Transform", "product"), t)
         dim_product = self.spark.read.parquet(new_paths["dim_product"])
@@ -436,14 +438,15 @@ class Cycle:
     def _save_state(self, run_id: int, old: dict[str, str], proposed: dict[str, DataFrame],
                     raw: dict[str, DataFrame], o: CycleOptions) -> None:
         values = dict(old)
-        for key, df in proposed.items():
-            v = df.first()[0]
-            if v is not None:
-                values[key] = v.strftime("%Y-%m-%d %H:%M:%S") if isinstance(v, dt.datetime) else str(v)
-        for table, key in (("shop_categories", "fp:categories"), ("shop_products", "fp:products")):
-            fields = capture.category_checksum_fields() if table == "shop_categories" else \
-                capture.product_checksum_fields()
-            values[key] = capture.table_checksum(raw[table], fields).first()["checksum"]
+        parts = [df.select(F.lit(key).alias("key"), F.col(df.columns[0]).cast("string").alias("value"))
+                 for key, df in proposed.items()]
+        parts.append(capture.table_checksum(raw["shop_categories"], capture.category_checksum_fields())
+                     .select(F.lit("fp:categories").alias("key"), F.col("checksum").alias("value")))
+        parts.append(capture.table_checksum(raw["shop_products"], capture.product_checksum_fields())
+                     .select(F.lit("fp:products").alias("key"), F.col("checksum").alias("value")))
+        for r in union_all(parts).collect():
+            if r["value"] is not None:
+                values[r["key"]] = r["value"][:19] if r["key"].startswith("ts:") else r["value"]
         values["inv:date"] = o.run_date.isoformat()
         fps = capture.changed_since(latest_products(raw["shop_products"]), None)
         fps.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").partitionBy("run_id").parquet(
@@ -452,6 +455,10 @@ class Cycle:
         self.wh.append(st.coalesce(1), "state")
 
 
+def result_count_rows(df: DataFrame) -> int:
+    return df.count()
+
+
 def write_observed(df: DataFrame, path: str, partition_by: Sequence[str] = (), outcome_col: str | None = None,
                    kinds: Sequence[str] = ()) -> dict[str, int]:
     """Write ``df`` as Parquet and return its row count (and outcome or kind counts) from the same job."""

@@ -30,14 +30,14 @@ class RetailModel:
 
     @cached_property
     def cleaned(self) -> dict[str, tuple[DataFrame, DataFrame]]:
-        return retail.transform_all(self.spark, self.raw, self.run_date)
+        return retail.LazyCleaned(retail.cleaners(self.spark, self.raw, self.run_date))
 
     def accepted(self, dataset: str) -> DataFrame:
         return self.cleaned[dataset][0]
 
     @cached_property
-    def dims(self) -> warehouse.Dimensions:
-        return warehouse.build_dimensions(self.spark, self.cleaned)
+    def dims(self) -> "ModelDimensions":
+        return ModelDimensions(self)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -45,7 +45,8 @@ class RetailModel:
 
     @cached_property
     def facts(self) -> dict[str, tuple[DataFrame, DataFrame]]:
-        return warehouse.load_facts(self.cleaned, self.dims, self.raw["shop_products"], self.inventory_dates)
+        return retail.LazyCleaned(warehouse.fact_loaders(self.cleaned, self.dims, self.raw["shop_products"],
+                                                         self.inventory_dates))
 
     def fact(self, table: str) -> DataFrame:
         return self.facts[table][0]
@@ -53,3 +54,45 @@ class RetailModel:
     @cached_property
     def bridge(self) -> tuple[DataFrame, DataFrame]:
         return warehouse.load_bridge(self.accepted("product_tag"), self.dims.tag, self.dims.product)
+
+
+class ModelDimensions:
+    """The model's dimensions, each built on first use (same attributes as ``warehouse.Dimensions``)."""
+
+    first_key = warehouse.Dimensions.first_key
+    last_key = warehouse.Dimensions.last_key
+
+    def __init__(self, model: RetailModel):
+        self._m = model
+
+    @cached_property
+    def customer(self) -> DataFrame:
+        return self._m.accepted("customer")
+
+    @cached_property
+    def seller(self) -> DataFrame:
+        return self._m.accepted("seller")
+
+    @cached_property
+    def geography(self) -> DataFrame:
+        return self._m.accepted("geography")
+
+    @cached_property
+    def coupon(self) -> DataFrame:
+        return self._m.accepted("coupon")
+
+    @cached_property
+    def tag(self) -> DataFrame:
+        return self._m.accepted("tag")
+
+    @cached_property
+    def carrier(self) -> DataFrame:
+        return warehouse.carrier_members(self._m.accepted("shipment")).select("carrier_name")
+
+    @cached_property
+    def product(self) -> DataFrame:
+        return warehouse.product_versions(self._m.accepted("product"))
+
+    @cached_property
+    def labels(self) -> dict[str, DataFrame]:
+        return warehouse.label_dimensions(self._m.spark)

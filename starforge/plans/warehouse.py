@@ -309,17 +309,23 @@ FACT_TABLES = ("fact_sales", "fact_order_coupon", "fact_payment", "fact_shipment
                "fact_inventory_daily", "fact_cart_item")
 
 
+def fact_loaders(cleaned: dict[str, tuple[DataFrame, DataFrame]], dims: Dimensions, raw_products: DataFrame,
+                 inventory_dates: Sequence[dt.date] = DEFAULT_INVENTORY_DATES):
+    """Fact table -> a function building its (fact rows, load rejects)."""
+    return {
+        "fact_sales": lambda: load_fact_sales(cleaned["sales"][0], dims),
+        "fact_order_coupon": lambda: load_fact_order_coupon(cleaned["order_coupon"][0], dims),
+        "fact_payment": lambda: load_fact_payment(cleaned["payment"][0], dims),
+        "fact_shipment": lambda: load_fact_shipment(cleaned["shipment"][0], dims),
+        "fact_return": lambda: load_fact_return(cleaned["return"][0], dims),
+        "fact_review": lambda: load_fact_review(cleaned["review"][0], dims),
+        "fact_inventory_daily": lambda: load_fact_inventory(inventory_snapshots(raw_products, inventory_dates)[0],
+                                                            dims),
+        "fact_cart_item": lambda: load_fact_cart_item(cleaned["cart_item"][0], dims),
+    }
+
+
 def load_facts(cleaned: dict[str, tuple[DataFrame, DataFrame]], dims: Dimensions, raw_products: DataFrame,
                inventory_dates: Sequence[dt.date] = DEFAULT_INVENTORY_DATES) -> dict[str, tuple[DataFrame, DataFrame]]:
     """All eight fact loads: table -> (fact rows, load rejects)."""
-    snapshots, _ = inventory_snapshots(raw_products, inventory_dates)
-    return {
-        "fact_sales": load_fact_sales(cleaned["sales"][0], dims),
-        "fact_order_coupon": load_fact_order_coupon(cleaned["order_coupon"][0], dims),
-        "fact_payment": load_fact_payment(cleaned["payment"][0], dims),
-        "fact_shipment": load_fact_shipment(cleaned["shipment"][0], dims),
-        "fact_return": load_fact_return(cleaned["return"][0], dims),
-        "fact_review": load_fact_review(cleaned["review"][0], dims),
-        "fact_inventory_daily": load_fact_inventory(snapshots, dims),
-        "fact_cart_item": load_fact_cart_item(cleaned["cart_item"][0], dims),
-    }
+    return {t: build() for t, build in fact_loaders(cleaned, dims, raw_products, inventory_dates).items()}

@@ -207,11 +207,22 @@ class Cycle:
         raw_all = read_sources(self.spark, self.sources_root)
         batch, proposed, manifest = self._capture(raw_all, state, stored_fp, paths, o)
         raw, raw_rows = {}, {}
-        for name, df in batch.items():
+        if not state and o.cap is None:
+            # Every source row is read: the immutable source files are the snapshot, so they are
+            # only counted (one job) instead of copied.
             t = Timer()
-            raw[name], n = self._stage(df, run_id, f"raw/{name}")
-            raw_rows[name] = n
-            metrics.append(("Extract", name, n, n, 0, t.seconds()))
+            counts = union_all([df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+                                for name, df in raw_all.items()]).collect()
+            per_table = t.seconds() / max(1, len(counts))
+            for r in counts:
+                raw[r["t"]], raw_rows[r["t"]] = raw_all[r["t"]], int(r["n"])
+                metrics.append(("Extract", r["t"], int(r["n"]), int(r["n"]), 0, per_table))
+        else:
+            for name, df in batch.items():
+                t = Timer()
+                raw[name], n = self._stage(df, run_id, f"raw/{name}")
+                raw_rows[name] = n
+                metrics.append(("Extract", name, n, n, 0, t.seconds()))
         self.wh.append(manifest.withColumn("run_id", F.lit(run_id)).withColumn("captured_at", F.current_timestamp()),
                        "manifest")
 

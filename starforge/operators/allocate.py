@@ -36,6 +36,11 @@ def _half_even_quotient(n, t):
     return F.when(negative, -mag).otherwise(mag).cast(WIDE)
 
 
+def cents(c: str):
+    """A two-place money column as whole cents in a wide integral decimal."""
+    return (F.col(c) * 100).cast(WIDE)
+
+
 def allocate_discount(lines: DataFrame, discounts: DataFrame, line_col: str = "order_item_id",
                       order_col: str = "order_id", subtotal_col: str = "subtotal",
                       discount_col: str = "discount", out_col: str = "allocated_discount") -> DataFrame:
@@ -51,7 +56,6 @@ def allocate_discount(lines: DataFrame, discounts: DataFrame, line_col: str = "o
     rounded shares) are aggregations joined back on the order key, which Spark
     computes with partial aggregation and a single shuffle of the lines.
     """
-    cents = lambda c: (F.col(c) * 100).cast(WIDE)
     per_order = lines.groupBy(order_col).agg(
         F.sum(cents(subtotal_col)).cast(WIDE).alias("_total"),
         F.max(line_col).alias("_last"),

@@ -240,7 +240,9 @@ def transform_report(spark: SparkSession, raw, cleaned, run_date=retail.DEFAULT_
         parts.append(rejects.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(name).alias("dataset"), F.lit("rejected").alias("kind"), "n"))
     counts = union_all(parts)
-    pick = lambda k: F.sum(F.when(F.col("kind") == k, F.col("n"))).cast("long")
+
+    def pick(kind: str):
+        return F.sum(F.when(F.col("kind") == kind, F.col("n"))).cast("long")
     return counts.groupBy("dataset").agg(pick("in").alias("rows_in"), pick("out").alias("rows_out"),
                                          pick("rejected").alias("rows_rejected"))
 

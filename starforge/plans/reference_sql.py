@@ -504,3 +504,108 @@ FROM fact GROUP BY 1, 2, 3
 """
 
 REFERENCE_SQL["net_sales_by_month_category"] = NET_SALES_BY_MONTH_CATEGORY
+
+FULL_VERSIONS = f"""
+vpolls AS (
+  SELECT DISTINCT p.id, p.extracted_at, {norm('p.name')} AS name, {norm('p.description')} AS description,
+         coalesce(f.path[1], 'N/A') AS l1, coalesce(f.path[2], 'N/A') AS l2, coalesce(f.path[3], 'N/A') AS l3,
+         p.current_price AS price
+  FROM shop_products p LEFT JOIN flat f ON f.category_id = p.category_id
+  WHERE p.current_price >= 0),
+vseq AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY extracted_at) AS rn,
+         lag(struct_pack(name, description, l1, l2, l3, price)) OVER (PARTITION BY id ORDER BY extracted_at) AS prev
+  FROM vpolls),
+vfirst AS (SELECT id, DATE '1900-01-01' AS vfrom, struct_pack(name, description, l1, l2, l3, price) AS val
+           FROM vseq WHERE rn = 1),
+vchange AS (
+  SELECT DISTINCT id, CAST(extracted_at AS DATE) AS vfrom FROM vseq
+  WHERE rn > 1 AND prev IS DISTINCT FROM struct_pack(name, description, l1, l2, l3, price)),
+vlast AS (SELECT id, CAST(extracted_at AS DATE) AS vfrom,
+                 arg_max(struct_pack(name, description, l1, l2, l3, price), extracted_at) AS val
+          FROM vpolls GROUP BY 1, 2),
+vall AS (SELECT * FROM vfirst UNION ALL SELECT c.id, c.vfrom, l.val FROM vchange c JOIN vlast l USING (id, vfrom)),
+full_versions AS (
+  SELECT id, vfrom, coalesce(lead(vfrom) OVER (PARTITION BY id ORDER BY vfrom) - INTERVAL 1 DAY,
+                             DATE '9999-12-31') AS vto,
+         lead(vfrom) OVER (PARTITION BY id ORDER BY vfrom) IS NULL AS is_current, val
+  FROM vall)
+"""
+
+LOAD_SCD2 = f"""
+WITH RECURSIVE {FLATTEN}, {FULL_VERSIONS}
+SELECT id AS product_id, vfrom AS effective_from, CAST(vto AS DATE) AS effective_to, is_current, val.name AS name,
+       val.description AS description, val.l1 AS category_level1, val.l2 AS category_level2,
+       val.l3 AS category_level3, val.price AS current_price
+FROM full_versions
+"""
+
+POINT_IN_TIME_JOIN = f"""
+WITH RECURSIVE {FLATTEN}, {VALID_LINES}, {PRODUCT_VERSIONS}
+SELECT v.order_item_id, v.product_id, v.order_day, x.vfrom AS version_from
+FROM v LEFT JOIN versions x ON x.id = v.product_id AND v.order_day BETWEEN x.vfrom AND x.vto
+"""
+
+SALES_FACT = f"""
+sellers AS (SELECT DISTINCT seller_id AS id FROM shop_products WHERE seller_id IN (SELECT id FROM shop_users)),
+fact AS (
+  SELECT s.*, v.l1, v.vfrom AS version_from FROM sales s
+  JOIN versions v ON v.id = s.product_id AND s.order_day BETWEEN v.vfrom AND v.vto
+  WHERE s.customer_user_id IN (SELECT id FROM c)
+    AND s.seller_user_id IN (SELECT id FROM sellers)
+    AND s.address_id IN (SELECT shipping_address_id FROM shop_orders)
+    AND s.date_key BETWEEN 20200101 AND 20301231)
+"""
+
+LOAD_FACT_SALES = f"""
+WITH RECURSIVE {FLATTEN}, {VALID_LINES}, {USER_GROUPS}, {PRODUCT_VERSIONS}, {SALES_FACT}
+SELECT order_item_id, order_id, date_key, customer_user_id, seller_user_id, product_id, version_from, address_id,
+       order_status, CAST(quantity AS INTEGER) AS quantity, unit_price, subtotal, allocated_discount
+FROM fact
+"""
+
+SALES_BY_DIMENSION = f"""
+WITH RECURSIVE {FLATTEN}, {VALID_LINES}, {USER_GROUPS}, {PRODUCT_VERSIONS}, {SALES_FACT},
+geo AS (SELECT shipping_address_id AS address_id, {title('ship_country')} AS country FROM (
+          SELECT *, row_number() OVER (PARTITION BY shipping_address_id ORDER BY id) AS rn FROM shop_orders)
+        WHERE rn = 1)
+SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST((date_key // 100 % 100 + 2) // 3 AS INTEGER) AS quarter,
+       l1 AS category_level1, geo.country, count(*) AS lines, sum(subtotal) AS gross,
+       sum(allocated_discount) AS discount, sum(subtotal) - sum(allocated_discount) AS net
+FROM fact JOIN geo USING (address_id) GROUP BY 1, 2, 3, 4
+"""
+
+INVENTORY_FACT = f"""
+run_dates AS (SELECT CAST(last_day(d) AS DATE) AS r FROM range(DATE '2025-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) t(d)),
+snap AS (
+  SELECT * FROM (
+    SELECT rd.r, p.id, p.seller_id, p.stock_quantity,
+           row_number() OVER (PARTITION BY rd.r, p.id ORDER BY p.extracted_at DESC) AS rn
+    FROM run_dates rd JOIN shop_products p ON CAST(p.extracted_at AS DATE) <= rd.r) WHERE rn = 1),
+inv AS (
+  SELECT CAST(strftime(s.r, '%Y%m%d') AS INTEGER) AS date_key, s.id AS product_id, v.vfrom AS version_from,
+         s.seller_id AS seller_user_id, CAST(s.stock_quantity AS INTEGER) AS stock_quantity
+  FROM snap s JOIN versions v ON v.id = s.id AND s.r BETWEEN v.vfrom AND v.vto
+  WHERE s.stock_quantity >= 0
+    AND s.seller_id IN (SELECT DISTINCT seller_id FROM shop_products WHERE seller_id IN (SELECT id FROM shop_users)))
+"""
+
+LOAD_FACT_INVENTORY = f"""
+WITH RECURSIVE {FLATTEN}, {PRODUCT_VERSIONS}, {INVENTORY_FACT}
+SELECT * FROM inv
+"""
+
+INVENTORY_CLOSING_STOCK = f"""
+WITH RECURSIVE {FLATTEN}, {PRODUCT_VERSIONS}, {INVENTORY_FACT},
+last AS (SELECT date_key // 10000 AS y, date_key // 100 % 100 AS m, product_id,
+                arg_max(stock_quantity, date_key) AS stock FROM inv GROUP BY 1, 2, 3)
+SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month_num, count(*) AS products,
+       CAST(sum(stock) AS BIGINT) AS closing_stock
+FROM last GROUP BY 1, 2
+"""
+
+REFERENCE_SQL.update({
+    "load_scd2": LOAD_SCD2, "point_in_time_join": POINT_IN_TIME_JOIN, "load_fact_sales": LOAD_FACT_SALES,
+    "sales_by_dimension": SALES_BY_DIMENSION, "load_fact_inventory": LOAD_FACT_INVENTORY,
+    "inventory_closing_stock": INVENTORY_CLOSING_STOCK,
+})

@@ -609,3 +609,82 @@ REFERENCE_SQL.update({
     "sales_by_dimension": SALES_BY_DIMENSION, "load_fact_inventory": LOAD_FACT_INVENTORY,
     "inventory_closing_stock": INVENTORY_CLOSING_STOCK,
 })
+
+CUSTOMER_IDS = "cust AS (SELECT id FROM c)"
+SELLER_IDS = "sel AS (SELECT DISTINCT seller_id AS id FROM shop_products WHERE seller_id IN (SELECT id FROM shop_users))"
+
+LOAD_FACT_PAYMENT = f"""
+WITH {USER_GROUPS}, p0 AS ({CLEAN_PAYMENTS})
+SELECT * FROM p0 WHERE customer_user_id IN (SELECT id FROM c) AND date_key BETWEEN 20200101 AND 20301231
+"""
+
+LOAD_FACT_ORDER_COUPON = f"""
+WITH {USER_GROUPS}, oc AS ({CLEAN_ORDER_COUPONS}), cp AS ({CLEAN_COUPONS})
+SELECT * FROM oc WHERE customer_user_id IN (SELECT id FROM c) AND coupon_id IN (SELECT coupon_id FROM cp)
+  AND date_key BETWEEN 20200101 AND 20301231
+"""
+
+LOAD_FACT_SHIPMENT = f"""
+WITH {USER_GROUPS}, s AS ({CLEAN_SHIPMENTS}),
+members AS (SELECT min(carrier_name) AS member, strip_accents(lower(carrier_name)) AS k FROM s GROUP BY k)
+SELECT s.shipment_id, s.order_id, s.tracking_number, s.customer_user_id, s.address_id, m.member AS carrier_name,
+       s.shipment_status, s.shipped_date_key, s.estimated_delivery_date_key, s.actual_delivery_date_key,
+       s.days_to_ship, s.days_to_deliver, s.days_late
+FROM s JOIN members m ON m.k = strip_accents(lower(s.carrier_name))
+WHERE s.customer_user_id IN (SELECT id FROM c)
+  AND coalesce(s.shipped_date_key BETWEEN 20200101 AND 20301231, true)
+  AND coalesce(s.estimated_delivery_date_key BETWEEN 20200101 AND 20301231, true)
+  AND coalesce(s.actual_delivery_date_key BETWEEN 20200101 AND 20301231, true)
+"""
+
+LOAD_FACT_RETURN = f"""
+WITH RECURSIVE {FLATTEN}, {USER_GROUPS}, {PRODUCT_VERSIONS}, {SELLER_IDS}, r0 AS ({CLEAN_RETURNS}),
+rd AS (SELECT DISTINCT id, CAST(return_date AS DATE) AS day FROM shop_returns)
+SELECT r0.return_id, r0.order_item_id, r0.date_key, r0.customer_user_id, r0.product_id, v.vfrom AS version_from,
+       r0.seller_user_id, r0.return_status, r0.reason, r0.refund_amount
+FROM r0 JOIN rd ON rd.id = r0.return_id
+JOIN versions v ON v.id = r0.product_id AND rd.day BETWEEN v.vfrom AND v.vto
+WHERE r0.customer_user_id IN (SELECT id FROM c) AND r0.seller_user_id IN (SELECT id FROM sel)
+  AND r0.date_key BETWEEN 20200101 AND 20301231
+"""
+
+LOAD_FACT_REVIEW = f"""
+WITH RECURSIVE {FLATTEN}, {USER_GROUPS}, {PRODUCT_VERSIONS},
+r0 AS (SELECT DISTINCT id, order_item_id, user_id, product_id, rating, created_at FROM shop_reviews
+       WHERE rating BETWEEN 1 AND 5 AND created_at IS NOT NULL)
+SELECT r0.id AS review_id, r0.order_item_id, {dkey('r0.created_at')} AS date_key, r0.user_id AS customer_user_id,
+       r0.product_id, v.vfrom AS version_from, r0.rating
+FROM r0 JOIN versions v ON v.id = r0.product_id AND CAST(r0.created_at AS DATE) BETWEEN v.vfrom AND v.vto
+WHERE r0.user_id IN (SELECT id FROM c) AND {dkey('r0.created_at')} BETWEEN 20200101 AND 20301231
+"""
+
+LOAD_FACT_CART_ITEM = f"""
+WITH RECURSIVE {FLATTEN}, {USER_GROUPS}, {PRODUCT_VERSIONS}, {LATEST_CART}
+SELECT l.cart_id, l.product_id, v.vfrom AS version_from, {dkey('l.added_at')} AS date_key,
+       l.user_id AS customer_user_id, CAST(l.quantity AS INTEGER) AS quantity
+FROM latest l JOIN versions v ON v.id = l.product_id AND CAST(l.added_at AS DATE) BETWEEN v.vfrom AND v.vto
+WHERE l.user_id IS NOT NULL AND l.added_at IS NOT NULL AND l.quantity > 0 AND l.user_id IN (SELECT id FROM c)
+  AND {dkey('l.added_at')} BETWEEN 20200101 AND 20301231
+"""
+
+LOAD_BRIDGE = f"""
+WITH RECURSIVE {FLATTEN}, {PRODUCT_VERSIONS}
+SELECT DISTINCT pt.product_id, v.vfrom AS version_from, pt.tag_id
+FROM shop_product_tags pt JOIN versions v ON v.id = pt.product_id AND v.vto = DATE '9999-12-31'
+"""
+
+SHIPMENT_PERFORMANCE = f"""
+WITH f AS ({LOAD_FACT_SHIPMENT})
+SELECT carrier_name, CAST(shipped_date_key // 10000 AS INTEGER) AS year,
+       CAST(shipped_date_key // 100 % 100 AS INTEGER) AS month_num, count(*) AS shipments,
+       avg(days_to_ship) AS avg_days_to_ship, avg(days_to_deliver) AS avg_days_to_deliver,
+       count(*) FILTER (WHERE days_late > 0) / nullif(count(days_late), 0) AS late_share
+FROM f WHERE shipped_date_key IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+REFERENCE_SQL.update({
+    "load_fact_payment": LOAD_FACT_PAYMENT, "load_fact_order_coupon": LOAD_FACT_ORDER_COUPON,
+    "load_fact_shipment": LOAD_FACT_SHIPMENT, "load_fact_return": LOAD_FACT_RETURN,
+    "load_fact_review": LOAD_FACT_REVIEW, "load_fact_cart_item": LOAD_FACT_CART_ITEM, "load_bridge": LOAD_BRIDGE,
+    "shipment_performance": SHIPMENT_PERFORMANCE,
+})

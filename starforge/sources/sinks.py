@@ -4,7 +4,10 @@ Parquet cannot be updated in place, so every write of a table goes to a new
 folder ``tables/<table>/run-<id>``; a path that a job is reading is never
 overwritten.  A run makes its tables visible by appending one small catalog
 file naming the new folders, which is the single commit point of a load.
-Readers take, per table, the folder of the latest committed run.
+A catalog entry covers a whole table (part ``''``) or one partition of it
+(such as ``month=202501``), so a run can replace only the partitions it
+touched.  Readers take, per table and part, the folder of the latest
+committed run; an empty path marks a partition that became empty.
 Logs (runs, rejects, metrics, manifest) are append-only tables partitioned
 by run id.
 """
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-CATALOG_DDL = "run_id long, table_name string, path string"
+CATALOG_DDL = "run_id long, table_name string, part string, path string"
 
 
 class Warehouse:
@@ -38,27 +41,49 @@ class Warehouse:
         writer.parquet(path)
         return path
 
-    def commit(self, run_id: int, paths: dict[str, str]) -> None:
-        """Make the run's table versions visible: one catalog file per run."""
-        rows = [(run_id, t, p) for t, p in sorted(paths.items())]
+    def commit(self, run_id: int, paths: dict[str, str | dict[str, str]]) -> None:
+        """Make the run's table versions visible: one catalog file per run.
+
+        ``paths`` maps a table to its new folder, or to {part: folder} for
+        the partitions this run replaced.
+        """
+        rows = []
+        for t, p in sorted(paths.items()):
+            parts = p if isinstance(p, dict) else {"": p}
+            rows += [(run_id, t, part, path) for part, path in sorted(parts.items())]
         self.spark.createDataFrame(rows, CATALOG_DDL).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_catalog")
 
     def catalog(self) -> DataFrame | None:
         return self._read(f"{self.path}/_catalog")
 
-    def current_paths(self) -> dict[str, str]:
-        """table -> folder of its latest committed version (a handful of rows)."""
+    def current_paths(self) -> dict[str, dict[str, str]]:
+        """table -> {part: folder} of the latest committed versions (one row per table partition)."""
         cat = self.catalog()
         if cat is None:
             return {}
-        latest = cat.groupBy("table_name").agg(F.max_by("path", "run_id").alias("path"))
-        return {r["table_name"]: r["path"] for r in latest.collect()}
-
-    def read(self, table: str, paths: dict[str, str] | None = None) -> DataFrame | None:
+        latest = cat.groupBy("table_name", "part").agg(F.max_by("path", "run_id").alias("path"))
+        out: dict[str, dict[str, str]] = {}
+        for r in latest.collect():
+            out.setdefault(r["table_name"], {})[r["part"]] = r["path"]
+        return out
+
+    def read(self, table: str, paths: dict[str, dict[str, str]] | None = None,
+             parts: list[str] | None = None) -> DataFrame | None:
+        """The committed table, or only the given parts of it; None if it was never written."""
         paths = self.current_paths() if paths is None else paths
-        p = paths.get(table)
-        return None if p is None else self.spark.read.parquet(p)
+        entries = paths.get(table)
+        if entries is None:
+            return None
+        folders = [p for part, p in sorted(entries.items()) if p and (parts is None or part in parts)]
+        if not folders:
+            return None
+        return self.spark.read.parquet(*folders)
+
+    def exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
     # ------------------------------------------------------------------ logs
     def append(self, df: DataFrame, log: str) -> None:

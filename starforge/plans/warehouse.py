@@ -147,8 +147,10 @@ def _label(df: DataFrame, dims: Dimensions, table: str, left: str, flag: str) ->
     return df.join(labels, df[left] == labels["_ln"], "left").drop("_ln")
 
 
-def _version(df: DataFrame, dims: Dimensions, on_day: str) -> DataFrame:
-    out = point_in_time_join(df, dims.product, "product_id", F.col(on_day))
+def _version(df: DataFrame, dims: Dimensions, on_day: str, carry: Sequence[str] = ()) -> DataFrame:
+    out = point_in_time_join(df, dims.product, "product_id", F.col(on_day), columns=("effective_from", *carry))
+    for c in carry:
+        out = out.withColumnRenamed(f"v_{c}", c)
     return out.withColumnRenamed("v_effective_from", "version_from")
 
 
@@ -166,19 +168,23 @@ FACT_SALES_COLUMNS = ["order_item_id", "order_id", "date_key", "customer_user_id
                       "allocated_discount"]
 
 
-def load_fact_sales(sales: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFrame]:
-    """Sale lines with customer, seller, geography, order status and the product version of the order date."""
+def load_fact_sales(sales: DataFrame, dims: Dimensions, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Sale lines with customer, seller, geography, order status and the product version of the order date.
+
+    ``carry`` names product-version columns (such as ``category_level1``) to keep on each row, so a report
+    needs no second join with the versions.
+    """
     df = _member(sales, dims.customer, "customer_user_id", "user_id", "_c")
     df = _member(df, dims.seller, "seller_user_id", "user_id", "_s")
     df = _member(df, dims.geography, "address_id", "address_id", "_g")
     df = _label(df, dims, "dim_order_status", "order_status", "_o")
-    df = _version(df, dims, "order_day")
+    df = _version(df, dims, "order_day", carry)
     loaded, rejects = _finish(
         df, [("customer", F.col("_c")), ("seller", F.col("_s")), ("geography", F.col("_g")),
              ("order_status", F.col("_o")), ("product", F.col("version_from"))],
         "order_items", F.col("order_item_id"), ["date_key"], dims)
     return loaded.select(*FACT_SALES_COLUMNS[:9], F.col("quantity").cast("int").alias("quantity"),
-                         *FACT_SALES_COLUMNS[10:]), rejects
+                         *FACT_SALES_COLUMNS[10:], *carry), rejects
 
 
 def load_fact_order_coupon(uses: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFrame]:

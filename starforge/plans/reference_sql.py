@@ -688,3 +688,30 @@ REFERENCE_SQL.update({
     "load_fact_review": LOAD_FACT_REVIEW, "load_fact_cart_item": LOAD_FACT_CART_ITEM, "load_bridge": LOAD_BRIDGE,
     "shipment_performance": SHIPMENT_PERFORMANCE,
 })
+
+SALES_BY_TAG = f"""
+WITH RECURSIVE {FLATTEN}, {VALID_LINES}, {USER_GROUPS}, {PRODUCT_VERSIONS}, {SALES_FACT},
+links AS (SELECT DISTINCT pt.product_id, v.vfrom AS version_from, pt.tag_id
+          FROM shop_product_tags pt JOIN versions v ON v.id = pt.product_id AND v.vto = DATE '9999-12-31'),
+tags AS (SELECT DISTINCT tag_id, lower({norm('tag_name')}) AS tag_name FROM shop_product_tags)
+SELECT l.tag_id, t.tag_name, count(*) AS lines, sum(f.subtotal) AS gross,
+       sum(f.subtotal - f.allocated_discount) AS net
+FROM fact f JOIN links l ON l.product_id = f.product_id AND l.version_from = f.version_from
+JOIN tags t ON t.tag_id = l.tag_id
+GROUP BY l.tag_id, t.tag_name
+"""
+
+CART_FUNNEL = f"""
+WITH RECURSIVE {FLATTEN}, {VALID_LINES}, {USER_GROUPS}, {PRODUCT_VERSIONS}, {SALES_FACT}, {LATEST_CART},
+cart AS (
+  SELECT l.user_id AS customer_user_id, l.product_id, l.quantity
+  FROM latest l JOIN versions v ON v.id = l.product_id AND CAST(l.added_at AS DATE) BETWEEN v.vfrom AND v.vto
+  WHERE l.user_id IS NOT NULL AND l.added_at IS NOT NULL AND l.quantity > 0 AND l.user_id IN (SELECT id FROM c)
+    AND {dkey('l.added_at')} BETWEEN 20200101 AND 20301231),
+carted AS (SELECT customer_user_id, product_id, sum(quantity) AS carted_quantity FROM cart GROUP BY 1, 2),
+bought AS (SELECT customer_user_id, product_id, count(*) AS bought_lines, sum(quantity) AS bought_quantity
+           FROM fact GROUP BY 1, 2)
+SELECT * FROM carted JOIN bought USING (customer_user_id, product_id)
+"""
+
+REFERENCE_SQL.update({"sales_by_tag": SALES_BY_TAG, "cart_funnel": CART_FUNNEL})

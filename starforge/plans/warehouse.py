@@ -134,9 +134,14 @@ def build_dimensions(spark: SparkSession, cleaned: dict[str, tuple[DataFrame, Da
 
 
 # ----------------------------------------------------------------------------- resolution helpers
-def _member(df: DataFrame, dim: DataFrame, left: str, right: str, flag: str) -> DataFrame:
-    """Flag rows whose ``left`` value is a member of ``dim`` (which holds one row per ``right``)."""
-    keys = dim.select(F.col(right).alias("_mk"), F.lit(1).alias(flag))
+def _member(df: DataFrame, dim: DataFrame, left: str, right: str, flag: str, key_col: str | None = None) -> DataFrame:
+    """Resolve ``left`` against ``dim`` (one row per ``right``).
+
+    ``flag`` is NULL for a miss; it holds the member's surrogate key when
+    the dimension has ``key_col``, else 1.
+    """
+    value = F.col(key_col) if key_col and key_col in dim.columns else F.lit(1)
+    keys = dim.select(F.col(right).alias("_mk"), value.alias(flag))
     return df.join(keys, df[left] == keys["_mk"], "left").drop("_mk")
 
 
@@ -148,12 +153,33 @@ def _label(df: DataFrame, dims: Dimensions, table: str, left: str, flag: str) ->
 
 
 def _version(df: DataFrame, dims: Dimensions, on_day: str, carry: Sequence[str] = ()) -> DataFrame:
+    carry = tuple(carry) + (("product_key",) if _keyed(dims) and "product_key" in dims.product.columns else ())
     out = point_in_time_join(df, dims.product, "product_id", F.col(on_day), columns=("effective_from", *carry))
     for c in carry:
         out = out.withColumnRenamed(f"v_{c}", c)
     return out.withColumnRenamed("v_effective_from", "version_from")
 
 
+def _keyed(dims: Dimensions) -> bool:
+    """Whether the dimensions are the warehouse's own, carrying surrogate keys."""
+    customer = getattr(dims, "customer", None)
+    return isinstance(customer, DataFrame) and "customer_key" in customer.columns
+
+
+def _keys(df: DataFrame, dims: Dimensions, resolved: dict[str, str]) -> list:
+    """Surrogate key columns to store on a fact ({resolution column: key name}), when dimensions carry keys."""
+    if not _keyed(dims):
+        return []
+    out = [F.col(flag).cast("int" if name in LABEL_KEY_NAMES else "long").alias(name)
+           for flag, name in resolved.items()]
+    if "product_key" in df.columns:
+        out.append(F.col("product_key"))
+    return out
+
+
+LABEL_KEY_NAMES = {v[0] for v in LABEL_DIMENSIONS.values()}
+
+
 def _finish(df: DataFrame, resolved: Sequence[tuple[str, Column]], source_table: str, orphan_id: Column,
             date_keys: Sequence[str], dims: Dimensions, calendar_id: Column | None = None):
     ok, orphans = reject_orphan_keys(df, resolved, source_table, orphan_id)
@@ -174,44 +200,48 @@ def load_fact_sales(sales: DataFrame, dims: Dimensions, carry: Sequence[str] = (
     ``carry`` names product-version columns (such as ``category_level1``) to keep on each row, so a report
     needs no second join with the versions.
     """
-    df = _member(sales, dims.customer, "customer_user_id", "user_id", "_c")
-    df = _member(df, dims.seller, "seller_user_id", "user_id", "_s")
-    df = _member(df, dims.geography, "address_id", "address_id", "_g")
+    df = _member(sales, dims.customer, "customer_user_id", "user_id", "_c", "customer_key")
+    df = _member(df, dims.seller, "seller_user_id", "user_id", "_s", "seller_key")
+    df = _member(df, dims.geography, "address_id", "address_id", "_g", "geo_key")
     df = _label(df, dims, "dim_order_status", "order_status", "_o")
     df = _version(df, dims, "order_day", carry)
     loaded, rejects = _finish(
         df, [("customer", F.col("_c")), ("seller", F.col("_s")), ("geography", F.col("_g")),
              ("order_status", F.col("_o")), ("product", F.col("version_from"))],
         "order_items", F.col("order_item_id"), ["date_key"], dims)
+    keys = _keys(loaded, dims, {"_c": "customer_key", "_s": "seller_key", "_g": "geo_key", "_o": "order_status_key"})
     return loaded.select(*FACT_SALES_COLUMNS[:9], F.col("quantity").cast("int").alias("quantity"),
-                         *FACT_SALES_COLUMNS[10:], *carry), rejects
+                         *FACT_SALES_COLUMNS[10:], *carry, *keys), rejects
 
 
 def load_fact_order_coupon(uses: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFrame]:
     """Coupon uses with customer and coupon; a calendar reject names the order alone."""
-    df = _member(uses, dims.customer, "customer_user_id", "user_id", "_c")
-    df = _member(df, dims.coupon, "coupon_id", "coupon_id", "_q")
+    df = _member(uses, dims.customer, "customer_user_id", "user_id", "_c", "customer_key")
+    df = _member(df, dims.coupon, "coupon_id", "coupon_id", "_q", "coupon_key")
     loaded, rejects = _finish(df, [("customer", F.col("_c")), ("coupon", F.col("_q"))], "order_coupons",
                               id_text("order_id", "coupon_id"), ["date_key"], dims, calendar_id=F.col("order_id"))
-    return loaded.select("order_id", "coupon_id", "date_key", "customer_user_id", "discount_applied"), rejects
+    keys = _keys(loaded, dims, {"_c": "customer_key", "_q": "coupon_key"})
+    return loaded.select("order_id", "coupon_id", "date_key", "customer_user_id", "discount_applied", *keys), rejects
 
 
 def load_fact_payment(payments: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFrame]:
     """Payments with customer, method and status."""
-    df = _member(payments, dims.customer, "customer_user_id", "user_id", "_c")
+    df = _member(payments, dims.customer, "customer_user_id", "user_id", "_c", "customer_key")
     df = _label(df, dims, "dim_payment_method", "payment_method", "_m")
     df = _label(df, dims, "dim_payment_status", "payment_status", "_s")
     loaded, rejects = _finish(
         df, [("customer", F.col("_c")), ("payment_method", F.col("_m")), ("payment_status", F.col("_s"))],
         "payments", F.col("payment_id"), ["date_key"], dims)
-    return loaded.select(*retail.PAYMENT_COLUMNS), rejects
+    keys = _keys(loaded, dims, {"_c": "customer_key", "_m": "payment_method_key", "_s": "payment_status_key"})
+    return loaded.select(*retail.PAYMENT_COLUMNS, *keys), rejects
 
 
 def load_fact_shipment(shipments: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFrame]:
     """Shipments as an accumulating snapshot with three nullable date roles."""
-    df = _member(shipments, dims.customer, "customer_user_id", "user_id", "_c")
-    df = _member(df, dims.geography, "address_id", "address_id", "_g")
-    carriers = dims.carrier.select(F.col("carrier_name").alias("_member"))
+    df = _member(shipments, dims.customer, "customer_user_id", "user_id", "_c", "customer_key")
+    df = _member(df, dims.geography, "address_id", "address_id", "_g", "geo_key")
+    carrier_key = F.col("carrier_key") if "carrier_key" in dims.carrier.columns else F.lit(1)
+    carriers = dims.carrier.select(F.col("carrier_name").alias("_member"), carrier_key.alias("_ck"))
     df = df.join(carriers, F.collate(df["carrier_name"], CARRIER_COLLATION)
                  == F.collate(carriers["_member"], CARRIER_COLLATION), "left")
     df = _label(df, dims, "dim_shipment_status", "shipment_status", "_st")
@@ -221,7 +251,9 @@ def load_fact_shipment(shipments: DataFrame, dims: Dimensions) -> tuple[DataFram
         "shipment", F.col("shipment_id"),
         ["shipped_date_key", "estimated_delivery_date_key", "actual_delivery_date_key"], dims)
     loaded = loaded.withColumn("carrier_name", F.col("_member"))
-    return loaded.select(*retail.SHIPMENT_COLUMNS), rejects
+    keys = _keys(loaded, dims, {"_c": "customer_key", "_g": "geo_key", "_ck": "carrier_key",
+                                "_st": "shipment_status_key"})
+    return loaded.select(*retail.SHIPMENT_COLUMNS, *keys), rejects
 
 
 FACT_RETURN_COLUMNS = ["return_id", "order_item_id", "date_key", "customer_user_id", "product_id", "version_from",
@@ -230,14 +262,15 @@ FACT_RETURN_COLUMNS = ["return_id", "order_item_id", "date_key", "customer_user_
 
 def load_fact_return(returns: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFrame]:
     """Returns with customer, seller, status and the product version of the return date."""
-    df = _member(returns, dims.customer, "customer_user_id", "user_id", "_c")
-    df = _member(df, dims.seller, "seller_user_id", "user_id", "_s")
+    df = _member(returns, dims.customer, "customer_user_id", "user_id", "_c", "customer_key")
+    df = _member(df, dims.seller, "seller_user_id", "user_id", "_s", "seller_key")
     df = _label(df, dims, "dim_return_status", "return_status", "_r")
     df = _version(df, dims, "return_day")
     loaded, rejects = _finish(
         df, [("customer", F.col("_c")), ("seller", F.col("_s")), ("return_status", F.col("_r")),
              ("product", F.col("version_from"))], "returns", F.col("return_id"), ["date_key"], dims)
-    return loaded.select(*FACT_RETURN_COLUMNS), rejects
+    keys = _keys(loaded, dims, {"_c": "customer_key", "_s": "seller_key", "_r": "return_status_key"})
+    return loaded.select(*FACT_RETURN_COLUMNS, *keys), rejects
 
 
 FACT_REVIEW_COLUMNS = ["review_id", "order_item_id", "date_key", "customer_user_id", "product_id", "version_from",
@@ -246,11 +279,11 @@ FACT_REVIEW_COLUMNS = ["review_id", "order_item_id", "date_key", "customer_user_
 
 def load_fact_review(reviews: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFrame]:
     """Reviews with customer and the product version of the review date."""
-    df = _member(reviews, dims.customer, "customer_user_id", "user_id", "_c")
+    df = _member(reviews, dims.customer, "customer_user_id", "user_id", "_c", "customer_key")
     df = _version(df, dims, "review_day")
     loaded, rejects = _finish(df, [("customer", F.col("_c")), ("product", F.col("version_from"))],
                               "product_reviews", F.col("review_id"), ["date_key"], dims)
-    return loaded.select(*FACT_REVIEW_COLUMNS), rejects
+    return loaded.select(*FACT_REVIEW_COLUMNS, *_keys(loaded, dims, {"_c": "customer_key"})), rejects
 
 
 FACT_CART_COLUMNS = ["cart_id", "product_id", "version_from", "date_key", "customer_user_id", "quantity"]
@@ -258,11 +291,11 @@ FACT_CART_COLUMNS = ["cart_id", "product_id", "version_from", "date_key", "custo
 
 def load_fact_cart_item(cart_lines: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFrame]:
     """Latest cart lines with customer and the product version of the added date."""
-    df = _member(cart_lines, dims.customer, "customer_user_id", "user_id", "_c")
+    df = _member(cart_lines, dims.customer, "customer_user_id", "user_id", "_c", "customer_key")
     df = _version(df, dims, "added_day")
     loaded, rejects = _finish(df, [("customer", F.col("_c")), ("product", F.col("version_from"))],
                               "cart_items", id_text("cart_id", "product_id"), ["date_key"], dims)
-    return loaded.select(*FACT_CART_COLUMNS), rejects
+    return loaded.select(*FACT_CART_COLUMNS, *_keys(loaded, dims, {"_c": "customer_key"})), rejects
 
 
 def inventory_snapshots(products: DataFrame, run_dates: Sequence[dt.date]) -> tuple[DataFrame, DataFrame]:
@@ -294,11 +327,11 @@ FACT_INVENTORY_COLUMNS = ["date_key", "product_id", "version_from", "seller_user
 
 def load_fact_inventory(snapshots: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFrame]:
     """Daily stock per product version and seller; stock is semi-additive over dates."""
-    df = _member(snapshots, dims.seller, "seller_user_id", "user_id", "_s")
+    df = _member(snapshots, dims.seller, "seller_user_id", "user_id", "_s", "seller_key")
     df = _version(df, dims, "snapshot_date")
     loaded, rejects = _finish(df, [("seller", F.col("_s")), ("product", F.col("version_from"))], "products",
                               F.col("product_id"), ["date_key"], dims)
-    return loaded.select(*FACT_INVENTORY_COLUMNS), rejects
+    return loaded.select(*FACT_INVENTORY_COLUMNS, *_keys(loaded, dims, {"_s": "seller_key"})), rejects
 
 
 def load_bridge(pairs: DataFrame, tags: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:

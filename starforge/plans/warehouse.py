@@ -2,8 +2,9 @@
 
 Facts identify their dimension members by natural keys (user ids, address
 ids, labels) and, for products, by the version's ``effective_from``
-(``version_from``); surrogate keys live on the dimension tables and can be
-attached with a join.  Every fact load resolves its dimensions in a declared
+(``version_from``).  When the dimensions carry surrogate keys (the
+warehouse's own tables in a load cycle), the same resolution joins also
+store each member's surrogate key on the fact row.  Every fact load resolves its dimensions in a declared
 order, rejects rows with unresolved members as ``orphan_key`` (naming every
 missing dimension), then rejects dates outside the calendar as
 ``date_not_in_dim``.

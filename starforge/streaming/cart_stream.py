@@ -11,7 +11,6 @@ not depend on how rows are split into micro-batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..plans import retail, warehouse
 from ..session import new_run_folder

@@ -460,6 +460,15 @@ class Cycle:
         keys = TABLE_KEYS[table]
         month = (F.col(FACT_MONTH[table]) / 100).cast("int")
         prior_all = self.wh.read(table, paths)
+        path = self.wh.table_path(table, run_id)
+        if prior_all is None:
+            # First load: every month is new, so the written month folders are the table.
+            c = write_observed(rows.withColumn("_outcome", F.lit("inserted")).withColumn("month", month), path,
+                               partition_by=("month",), outcome_col="_outcome")
+            new_paths[table] = {name: f"{path}/{name}" for name in self.wh.list_parts(path)}
+            result.table_rows[table] = c["rows"]
+            result.outcomes[table] = (c["inserted"], 0, 0)
+            return
         touched = rows.select(month.alias("m"))
         if prior_all is not None:
             touched = touched.unionByName(prior_all.join(rows.select(*keys), keys, "left_semi")
@@ -468,7 +477,6 @@ class Cycle:
         labels = {m: f"month={HIVE_NULL if m is None else m}" for m in months}
         prior = None if prior_all is None else self.wh.read(table, paths, parts=list(labels.values()))
         merged = upsert_tagged(prior, rows, keys).withColumn("month", month)
-        path = self.wh.table_path(table, run_id)
         c = write_observed(merged, path, partition_by=("month",), outcome_col="_outcome")
         written = {label: f"{path}/{label}" for label in labels.values()}
         new_paths[table] = {label: (p if self.wh.exists(p) else "") for label, p in written.items()}

@@ -80,6 +80,14 @@ class Warehouse:
             return None
         return self.spark.read.parquet(*folders)
 
+    def list_parts(self, path: str) -> list[str]:
+        """Names of the partition folders (``name=value``) directly below ``path``."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                      if st.isDirectory() and "=" in st.getPath().getName())
+
     def exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)

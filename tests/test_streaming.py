@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
+
 from starforge.plans import warehouse_jobs
 from starforge.sources.sinks import Warehouse
 from starforge.sources.tables import read_raw
@@ -19,7 +22,9 @@ def split_copy(spark, root, table, parts):
     return folder
 
 
-def test_cart_stream_equals_batch(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_cart_stream_equals_batch(spark, scale):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     source = split_copy(spark, sf001, "shop_cart_items", 3)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="cart-wh-", dir="/tmp"))
     customers, versions = cart_stream.cart_dimensions(spark, sf001)
@@ -29,7 +34,9 @@ def test_cart_stream_equals_batch(spark, sf001):
     assert len(wh.current_paths()) == 2
 
 
-def test_sales_stream_equals_batch(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sales_stream_equals_batch(spark, scale):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     source = split_copy(spark, sf001, "shop_orders", 3)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="sales-wh-", dir="/tmp"))
     dims = sales_stream.sales_dimensions(spark, sf001, f"{wh.path}/static")

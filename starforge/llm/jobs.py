@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import repeats, set_join
+from starforge.llm import repeats, set_join, token_files
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -22,3 +29,14 @@ def cut_repeats(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.high - s.low)
     return repeats.cut_repeats(read(spark, root, "documents")).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_files_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write the documents as token files, read them back and sum up what each one holds."""
+    ids = token_files.read_tokens(spark, token_files.write_tokens(docs, tokenizer_file()))
+    return ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_to_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of each document in the token files of the whole table."""
+    return token_files_of(spark, read(spark, root, "documents"))

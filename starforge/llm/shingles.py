@@ -15,19 +15,25 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of texts laid end to end, and the n+1 offsets of each text's words."""
-    data = LOWER[data]
+def word_places(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of all words of texts laid end to end, and the n+1 offsets of each text's words."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~separator[data]
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     joints = offsets[1:-1]  # a word never runs on into the next text
     joints = joints[(joints > 0) & (joints < len(data))]
     joints = joints[inside[joints] & inside[joints + 1]]
     starts[joints] = ends[joints] = True
-    first, last = np.flatnonzero(starts), np.flatnonzero(ends)
-    return stretch_hashes(prefix_hashes(data), first, last), np.searchsorted(first, offsets)
+    first = np.flatnonzero(starts)
+    return first, np.flatnonzero(ends), np.searchsorted(first, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with A-Z in lower case, and the n+1 offsets of each text's words."""
+    data = LOWER[data]
+    first, last, at = word_places(data, offsets, separator)
+    return stretch_hashes(prefix_hashes(data), first, last), at
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import repeats, set_join, token_files
+from starforge.llm import repeats, set_join, token_files, vectors
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -40,3 +40,8 @@ def token_files_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def documents_to_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Place, length and checksum of each document in the token files of the whole table."""
     return token_files_of(spark, read(spark, root, "documents"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of 0.93 or more."""
+    return vectors.near_vectors(read(spark, root, "embeddings"))

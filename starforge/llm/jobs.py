@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import repeats, set_join, token_files, vectors
+from starforge.llm import pages, repeats, set_join, token_files, vectors
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -45,3 +45,8 @@ def documents_to_tokens(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of 0.93 or more."""
     return vectors.near_vectors(read(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of each web page."""
+    return pages.extract_text(read(spark, root, "pages"))

@@ -7,7 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import pages, repeats, set_join, token_files, vectors
+from starforge.llm import languages, leaks, pages, repeats, set_join, token_files, vectors
+
+
+def held_out(doc_id: str = "doc_id") -> F.Column:
+    """A third of all documents by their id, which no model learns from; rows without id are not among them."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -50,3 +55,16 @@ def near_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article of each web page."""
     return pages.extract_text(read(spark, root, "pages"))
+
+
+def leaked_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items."""
+    return leaks.find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark")).drop("text_key")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, by models of those that are not held out."""
+    docs = read(spark, root, "documents")
+    models = languages.learn_languages(docs.where(~held_out() & F.col("doc_id").isNotNull()))
+    found = docs.select("doc_id", held_out().alias("held_out"), languages.language_of(F.col("text"), models).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import languages, leaks, pages, repeats, set_join, token_files, vectors
+from starforge.llm import languages, leaks, mixing, pages, repeats, set_join, token_files, vectors
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
@@ -68,3 +68,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     models = languages.learn_languages(docs.where(~held_out() & F.col("doc_id").isNotNull()))
     found = docs.select("doc_id", held_out().alias("held_out"), languages.language_of(F.col("text"), models).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A sample of a third of all tokens in which rare sources, languages and topics weigh more."""
+    return mixing.mix_documents(read(spark, root, "documents")).select("doc.doc_id", "doc.source", "doc.lang", "topic", "n_tokens", "probability")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import languages, leaks, mixing, pages, repeats, set_join, token_files, vectors
+from starforge.llm import languages, leaks, mixing, pages, repeats, set_join, token_files, toxicity, vectors
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
@@ -73,3 +73,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """A sample of a third of all tokens in which rare sources, languages and topics weigh more."""
     return mixing.mix_documents(read(spark, root, "documents")).select("doc.doc_id", "doc.source", "doc.lang", "topic", "n_tokens", "probability")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for each document, by a model of those that are not held out."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.learn_toxicity(docs.where(~held_out()), read(spark, root, "labels"))
+    scored = model.score(docs.withColumn("held_out", held_out()))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -1,7 +1,8 @@
 """Toxicity of texts by gradient-boosted trees over a few dense features, with calibrated scores.
 
 The features are densities of words from lexicons, how near they stand to a second person, and rates of capitals,
-punctuation and disguised words.  One lexicon is learned from the labelled texts, the others are given.
+punctuation and disguised words.  One lexicon is learned from the labelled texts, the others are given.  The learned
+one holds whole words and stems, the first bytes of words, so it also covers forms that no labelled text has.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.hashing import PASS_BYTES, passes, text_bytes
-from starforge.llm.shingles import word_hashes
+from starforge.llm.hashing import PASS_BYTES, passes, prefix_hashes, stretch_hashes, text_bytes
+from starforge.llm.shingles import LOWER, word_places
 from starforge.llm.tables import RunTables
 
 LABELLED_TEXTS = 50_000  # labelled texts, about, that are learned from; a bound on training, not on scoring
 LEARNED_WORDS = 1_000
 NEAR_WORDS = 5
+STEM_BYTES = 4, 5, 6
 
 INSULTS = "idiot idiots moron morons stupid dumb loser losers clown scum trash garbage worthless pathetic fool imbecile idiota imbécil estúpido imbécile crétin dumm dummkopf trottel"
 THREATS = "kill die hurt destroy hate shut töten sterben hasse tuer mourir matar morir odio"
@@ -39,9 +41,15 @@ _DISGUISE = np.array([chr(b) in "0123456789@$*#!" for b in range(256)])
 FEATURES = ("learned", "learned_count", "insults", "threats", "near_second_person", "second_person", "capitals", "exclamations", "questions", "disguised", "words")
 
 
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of hashes for each word, of the word and of its stems, and the n+1 offsets of each text's words."""
+    first, last, at = word_places(data, offsets, BETWEEN_LETTERS)
+    prefix = prefix_hashes(LOWER[data])
+    return np.column_stack([stretch_hashes(prefix, first, last), *(stretch_hashes(prefix, first, np.minimum(last, first + n)) for n in STEM_BYTES)]), at
+
+
 def _lexicon(words: str) -> np.ndarray:
-    data, offsets = text_bytes(pa.array([words]))
-    return np.unique(word_hashes(data, offsets, BETWEEN_LETTERS)[0])
+    return np.unique(_words(*text_bytes(pa.array([words])))[0][:, 0])
 
 
 def _among(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
@@ -56,10 +64,12 @@ def features(texts: pa.Array, learned: np.ndarray) -> np.ndarray:
     out = [np.zeros((0, len(FEATURES)))]
     table = pa.record_batch([texts], ["text"])
     for _, data, offsets in passes([table], "text", PASS_BYTES):
-        hashes, at = word_hashes(data, offsets, BETWEEN_LETTERS)
+        forms, at = _words(data, offsets)
+        hashes = forms[:, 0]
         total = lambda marks, ends: np.diff(np.concatenate(([0], np.cumsum(marks, dtype=np.int64)))[ends])
         words, size = np.maximum(1, np.diff(at)), np.maximum(1, np.diff(offsets))
-        learned_, insults, threats, person = (_among(hashes, x) for x in lexicons)
+        learned_ = _among(forms.reshape(-1), learned).reshape(forms.shape).any(axis=1)
+        insults, threats, person = (_among(hashes, x) for x in lexicons[1:])
         text = np.repeat(np.arange(len(words)), np.diff(at))
         bad, near = learned_ | insults, np.zeros(len(hashes), dtype=bool)
         for step in range(1, NEAR_WORDS + 1):
@@ -78,10 +88,10 @@ def features(texts: pa.Array, learned: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each label every word stands."""
+    """In how many texts of each label every word and stem stands."""
     for batch, data, offsets in passes(batches, "text", 8 * PASS_BYTES):
-        hashes, at = word_hashes(data, offsets, BETWEEN_LETTERS)
-        text = np.repeat(np.arange(batch.num_rows), np.diff(at))
+        forms, at = _words(data, offsets)
+        hashes, text = forms.reshape(-1), np.repeat(np.arange(batch.num_rows), np.diff(at) * forms.shape[1])
         order = np.lexsort((text, hashes))
         hashes, text = hashes[order], text[order]
         once = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])))[: len(hashes)]
@@ -126,7 +136,7 @@ def _calibrated(value: Column, bounds: list[float], scores: list[float]) -> Colu
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, trees: int = 20, depth: int = 4) -> ToxicityModel:
-    """Learn from ``docs`` (doc_id, text) whose ids ``labels`` (doc_id, toxic) has; a fifth of them sets the calibration.
+    """Learn from ``docs`` (doc_id, text) whose ids ``labels`` (doc_id, toxic) has; half of them set the calibration.
 
     Null labels are left out; an id with several labels counts as toxic if one says so.  Without texts of both labels
     the model gives every text the share of toxic ones, or 0.
@@ -141,17 +151,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, trees: int = 20, depth: i
     if not n or toxic in (0, n):
         return ToxicityModel(np.zeros(0, dtype=np.uint64), None, None, float(toxic / n) if n else 0.0)
 
-    words = sample.where(draw(2, 5) > 0).select("text", "toxic").mapInArrow(_count_words, "word long, toxic long, n long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    words = sample.where(draw(2, 2) == 0).select("text", "toxic").mapInArrow(_count_words, "word long, toxic long, n long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     usual = toxic / n
     surplus = (F.col("toxic") - F.col("n") * usual) / F.sqrt(F.col("n") * usual * (1 - usual))  # in standard deviations
-    telling = words.where("toxic >= 5").withColumn("surplus", surplus).where((F.col("surplus") > 6) & (F.col("toxic") > 2 * usual * F.col("n")))
+    telling = words.where("toxic >= 5 and toxic >= 0.8 * n").withColumn("surplus", surplus).where("surplus > 5")
     lexicon = np.sort(np.array([r["word"] for r in telling.orderBy(F.desc("surplus"), "word").limit(LEARNED_WORDS).collect()], dtype=np.int64).view(np.uint64))
 
     prepared = sample.select("doc_id", "toxic", _features_of(F.col("text"), lexicon).alias("values"))
     prepared = tables.keep(prepared).withColumn("features", array_to_vector("values"))
-    boosted = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=20, seed=5)
-    boosted = boosted.fit(prepared.where(draw(2, 5) > 0))
-    checked = boosted.transform(prepared.where(draw(2, 5) == 0)).select(F.col("toxic").cast("double").alias("label"), vector_to_array("probability")[1].alias("chance"))
+    boosted = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=max(1, min(20, n // 200)), seed=5)
+    boosted = boosted.fit(prepared.where(draw(2, 2) == 0))
+    checked = boosted.transform(prepared.where(draw(2, 2) == 1)).select(F.col("toxic").cast("double").alias("label"), vector_to_array("probability")[1].alias("chance"))
     if checked.select("label").distinct().count() < 2:
         curve = [0.0, 1.0], [0.0, 1.0]
     else:

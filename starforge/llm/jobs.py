@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import languages, leaks, mixing, pages, repeats, set_join, token_files, toxicity, vectors
+from starforge.llm import languages, leaks, licences, mixing, pages, repeats, set_join, token_files, toxicity, vectors
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
@@ -81,3 +81,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs.where(~held_out()), read(spark, root, "labels"))
     scored = model.score(docs.withColumn("held_out", held_out()))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in the documents."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return licences.learn_licences(docs).find(docs)

@@ -8,7 +8,6 @@ resources.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,27 +53,16 @@ def shared_root(spark: SparkSession) -> str:
     setting gets a fresh private folder; a cluster session without it is an
     error, because a machine-local folder would not survive executor loss.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse jobs")
+        if not (spark.sparkContext.master or "").startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
         root = tempfile.mkdtemp(prefix="starforge-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the shared root for one job run; never reused."""
-    root = shared_root(spark)
-    sep = "" if root.endswith("/") else "/"
-    path = f"{root}{sep}starforge/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The name of a fresh folder below the shared root for one job run; Spark makes it with the first write."""
+    return f"{shared_root(spark).rstrip('/')}/starforge/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -41,26 +41,27 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected_components(links: DataFrame, tables: RunTables) -> DataFrame:
     """(id, component) of every id that a link names; the component is its smallest id.
 
-    ``links`` has two long columns; nulls and links to oneself are ignored.  Each round takes the
-    smallest label among a node's neighbours and then the label of that label, until nothing changes.
-    Labels are read back from written tables, so Spark may split the partitions of a node with very
-    many links; minima are combined before they are shuffled.
+    ``links`` has two long columns; nulls and links to oneself are ignored.  In each round every id joins its smallest
+    neighbour, and the links between what is then still apart go on to the next one, so they get fewer fast.  Both sides
+    of the joins are read from written tables, so Spark may split the partition of an id with very many links.
     """
     a, b = links.columns[:2]
     pairs = links.select(F.col(a).cast("long").alias("id"), F.col(b).cast("long").alias("other")).where("id <> other")
-    stars = tables.keep(pairs.mapInArrow(_stars, "id long, other long").distinct())
-    both = stars.union(stars.select("other", "id")).union(stars.select("id", "id")).union(stars.select("other", "other"))
-    labels = tables.keep(both.groupBy("id").agg(F.min("other").alias("component")))
-    total = None
+    apart = tables.keep(pairs.mapInArrow(_stars, "id long, other long").distinct())
+    found = None
     while True:
-        now = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-        if now == total:
-            tables.drop(stars)
-            return labels
-        total = now
-        heard = both.join(labels.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("component").alias("component"))
-        near = tables.keep(heard)
-        further = near.select(F.col("id").alias("component"), F.col("component").alias("next"))
-        jumped = tables.keep(near.join(further, "component").select("id", F.col("next").alias("component")))
-        tables.drop(near, labels)
-        labels = jumped
+        ends = apart.union(apart.select("other", "id")).groupBy("id").agg(F.min("other").alias("other"))
+        nearest = tables.keep(ends.select("id", F.least("id", "other").alias("component")))
+        if found is None:
+            joined = nearest
+        else:
+            further = nearest.select(F.col("id").alias("component"), F.col("component").alias("next"))
+            joined = tables.keep(found.join(further, "component", "left").select("id", F.coalesce("next", "component").alias("component")))
+        one = apart.join(nearest, "id").select("other", F.col("component").alias("a"))
+        both = one.join(nearest.withColumnRenamed("id", "other"), "other").select("a", F.col("component").alias("b"))
+        last, apart = apart, tables.keep(both.where("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("other")).distinct())
+        tables.drop(last, *({id(t): t for t in (found, nearest) if t is not None and t is not joined}.values()))
+        found = joined
+        if not apart.head(1):
+            tables.drop(apart)
+            return found

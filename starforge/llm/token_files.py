@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +20,34 @@ from pyspark.sql import functions as F
 
 from starforge.llm.hashing import passes, prefix_hashes, stretch_hashes
 from starforge.llm.huffman import Codebook, code_lengths
-from starforge.llm.shingles import word_places
+from starforge.llm.shingles import LOWER, word_places
 from starforge.llm.tables import RunTables
 
 BLOCK_TOKENS = 1 << 18
-CACHED_WORDS = 1_000_000  # words whose ids a worker process remembers
+CACHED_WORDS = 2_000_000  # words whose ids a worker process remembers
 BLOCKS = "part int, start long, doc_ids array<long>, sizes array<long>, offsets array<long>, bits binary"
 
+_SMALL = np.array([97 <= b <= 122 for b in range(256)])
+
 Batches = Iterator[pa.RecordBatch]
 
 
+def _without_stops(data: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Make the comma or full stop that ends a word after a small letter a word of its own."""
+    end = data[last - 1]
+    stop = ((end == ord(",")) | (end == ord("."))) & (last - first > 1) & _SMALL[data[last - 2]]
+    places = np.flatnonzero(stop)
+    cut = last[places] - 1
+    last = last.copy()
+    last[places] -= 1
+    return np.insert(first, places + 1, cut), np.insert(last, places + 1, cut + 1), at + np.concatenate(([0], np.cumsum(stop)))[at]
+
+
 class WordIds:
     """Token ids of words, each encoded once.
 
-    The tokenizer must cut at white space and drop it, so a text's ids are those of its words in a row.
+    The tokenizer must cut at white space and drop it, so a text's ids are those of its words in a row.  Where it also cuts
+    between a letter and a comma or full stop, or takes capitals as small letters, fewer different words are left.
     """
 
     _open: dict[str, WordIds] = {}
@@ -42,6 +57,8 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.folds, self.cuts = ids("A") == ids("a"), ids("a,") == ids("a ,") and ids("a.") == ids("a .")
         self.clear()
 
     @classmethod
@@ -58,7 +75,11 @@ class WordIds:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts laid end to end, and the n+1 offsets of each text's ids."""
+        if self.folds and b"<|" not in data.tobytes():  # special tokens keep their case
+            data = LOWER[data]
         first, last, at = word_places(data, offsets)
+        if self.cuts:
+            first, last, at = _without_stops(data, first, last, at)
         hashes, one, which = np.unique(stretch_hashes(prefix_hashes(data), first, last), return_index=True, return_inverse=True)
         if len(self.number) > CACHED_WORDS:
             self.clear()
@@ -67,10 +88,10 @@ class WordIds:
         if new:
             words = [data[first[i] : last[i]].tobytes().decode("utf-8") for i in one[new].tolist()]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            for i in new:
-                self.number[keys[i]] = len(self.number)
+            known = len(self.number)
+            self.number.update(zip([keys[i] for i in new], range(known, known + len(new)), strict=True))
             self.start = np.concatenate([self.start, self.start[-1] + np.cumsum([len(x) for x in found])])
-            self.ids = np.concatenate([self.ids, np.array([y for x in found for y in x], dtype=np.uint32)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)])
         number = np.array([self.number[h] for h in keys], dtype=np.int64)[which]
         begin, size = self.start[number], self.start[number + 1] - self.start[number]
         ends = np.concatenate(([0], np.cumsum(size)))

@@ -1,6 +1,6 @@
 """Column expressions used by the cleansing steps, built from Spark's own functions."""
 
-from .dates import date_key, day_lag, in_calendar, to_day
+from .dates import date_key, day_lag, to_day
 from .labels import (
     DISCOUNT_TYPES,
     ORDER_STATUSES,

@@ -21,17 +21,7 @@ def date_key(c) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def key_to_date(c) -> Column:
-    """The date a yyyymmdd key stands for."""
-    return F.to_date(_col(c).cast("string"), "yyyyMMdd")
-
 
 def day_lag(later, earlier) -> Column:
     """Signed calendar days from ``earlier`` to ``later``; NULL if either is NULL."""
     return F.datediff(F.to_date(_col(later)), F.to_date(_col(earlier))).cast("int")
-
-
-def in_calendar(key, first_key: int, last_key: int) -> Column:
-    """True when a date key lies in the calendar; a NULL key passes."""
-    k = _col(key)
-    return k.isNull() | k.between(F.lit(first_key), F.lit(last_key))

@@ -1,9 +1,8 @@
 """Surrogate keys: consecutive integers in natural-key order, never renumbered.
 
 A global ``row_number`` would pull every row into one task.  Instead the
-members are cut into ordered buckets (by approximate quantiles of a numeric
-key, or by range partitioning materialised with a checkpoint otherwise),
-bucket sizes are prefix-summed over a table with one row per bucket, and each
+members are cut into ordered buckets by range partitioning, kept with a
+checkpoint, bucket sizes are prefix-summed over a table with one row per bucket, and each
 bucket numbers its own rows.
 """
 
@@ -13,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from ..session import shared_root
 
@@ -22,37 +20,13 @@ def _bucket_count(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
-def _numeric(df: DataFrame, col: str) -> bool:
-    return isinstance(df.schema[col].dataType, NumericType)
-
-
-# Up to this many rows are numbered in one ordered task; beyond it, rows are bucketed.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def number_rows(df: DataFrame, order: Sequence[str], out_col: str, start: int = 1,
-                known_rows: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str], out_col: str, start: int = 1) -> DataFrame:
     """Number rows in ``order`` (ascending, distinct keys expected) from ``start``.
 
-    ``known_rows`` is a row count the caller has already measured; when it is
-    at most ``SINGLE_TASK_ROWS`` the rows are numbered in one ordered task and
-    the bucketing pass is skipped.
+    Rows are dealt into ranges of the order; each range is numbered by itself, after all rows of the ranges before it.
     """
-    spark = df.sparkSession
-    n = _bucket_count(df)
-    first = order[0]
-    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
-        bucketed = df.withColumn("_bucket", F.lit(0))
-    elif _numeric(df, first):
-        probs = [i / n for i in range(1, n)]
-        bounds = sorted({b for b in df.approxQuantile(first, probs, 0.001) if b is not None})
-        bucket = F.lit(0)
-        for b in bounds:
-            bucket = bucket + F.when(F.col(first) >= F.lit(b), 1).otherwise(0)
-        bucketed = df.withColumn("_bucket", bucket.cast("int"))
-    else:
-        shared_root(spark)
-        bucketed = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
+    shared_root(df.sparkSession)
+    bucketed = df.repartitionByRange(_bucket_count(df), *order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",
@@ -70,18 +44,17 @@ def number_rows(df: DataFrame, order: Sequence[str], out_col: str, start: int =
 
 
 def assign_surrogate_keys(members: DataFrame, existing: DataFrame | None, natural_key: Sequence[str],
-                          key_col: str, known_rows: int | None = None) -> DataFrame:
+                          key_col: str) -> DataFrame:
     """Keys for all members: existing members keep theirs, new ones continue after the maximum.
 
     ``members`` holds one row per natural key; ``existing`` holds
     (natural key..., key_col) of the current dimension, or None when empty.
-    ``known_rows`` is an upper bound on the members, if already measured.
     Returns ``members`` with ``key_col`` and ``is_new``.
     """
     if existing is None:
-        return number_rows(members, natural_key, key_col, 1, known_rows).withColumn("is_new", F.lit(True))
+        return number_rows(members, natural_key, key_col, 1).withColumn("is_new", F.lit(True))
     known = members.join(existing.select(*natural_key, key_col), list(natural_key), "inner")
     fresh = members.join(existing.select(*natural_key), list(natural_key), "left_anti")
     top = existing.agg(F.coalesce(F.max(key_col), F.lit(0)).alias("_top")).first()["_top"]
-    numbered = number_rows(fresh, natural_key, key_col, int(top) + 1, known_rows)
+    numbered = number_rows(fresh, natural_key, key_col, int(top) + 1)
     return known.withColumn("is_new", F.lit(False)).unionByName(numbered.withColumn("is_new", F.lit(True)))

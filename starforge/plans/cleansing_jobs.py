@@ -245,10 +245,3 @@ def transform_report(spark: SparkSession, raw, cleaned, run_date=retail.DEFAULT_
         return F.sum(F.when(F.col("kind") == kind, F.col("n"))).cast("long")
     return counts.groupBy("dataset").agg(pick("in").alias("rows_in"), pick("out").alias("rows_out"),
                                          pick("rejected").alias("rows_rejected"))
-
-
-def transform_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every reject of one transform over all rows of all extracts."""
-    raw = read_sources(spark, root)
-    return retail.all_rejects(retail.transform_all(spark, raw))
-

@@ -152,16 +152,41 @@ class Cycle:
         last = fp.agg(F.max("run_id").alias("m")).first()["m"]
         return fp.filter(F.col("run_id") == last).select("product_id", "fp")
 
+    def start(self, trigger: str) -> int:
+        """Log a new run as Running, after marking unfinished ones Failed; returns its id."""
+        self.fail_stale_runs()
+        run_id = self.next_run_id()
+        self._event(run_id, trigger, "Running")
+        return run_id
+
+    def history(self) -> DataFrame:
+        """Every run with its trigger, status, times, error and number of rejects."""
+        ended = F.col("status") != "Running"
+        runs = self.runs().groupBy("run_id").agg(
+            F.min_by("trigger_type", "event_at").alias("trigger_type"),
+            F.coalesce(F.max(F.when(ended, F.col("status"))), F.lit("Running")).alias("status"),
+            F.min("event_at").alias("started_at"), F.max(F.when(ended, F.col("event_at"))).alias("finished_at"),
+            F.max("error_message").alias("error_message"))
+        rejects = self.wh.log("rejects")
+        if rejects is None:
+            return runs.withColumn("rejects", F.lit(0).cast("long"))
+        counts = rejects.groupBy(F.col("run_id").cast("long").alias("run_id")).agg(F.count("*").alias("rejects"))
+        return runs.join(counts, "run_id", "left").withColumn("rejects", F.coalesce("rejects", F.lit(0).cast("long")))
+
+    def capture_changes(self, o: CycleOptions) -> dict[str, DataFrame]:
+        """The batch that a cycle would read now, by the saved state."""
+        state = {r["key"]: r["value"] for r in self.state().collect()}
+        raw = read_sources(self.spark, self.sources_root)
+        return self._capture(raw, state, self.fingerprints(), self.wh.current_paths(), o)[0]
+
     # ------------------------------------------------------------------ the run
     def run(self, options: CycleOptions | None = None) -> CycleResult:
         o = options or CycleOptions()
-        self.fail_stale_runs()
-        run_id = self.next_run_id()
-        self._event(run_id, o.trigger, "Running")
+        run_id = self.start(o.trigger)
         try:
             result = self._run(run_id, o)
         except Exception as exc:
-            self._event(run_id, o.trigger, "Failed", str(exc)[:2000])
+            self._event(run_id, o.trigger, "Failed", str(exc) or type(exc).__name__)
             raise
         if o.stop_before_state:
             result.status = "Running"
@@ -236,12 +261,18 @@ class Cycle:
             t = Timer()
             acc, rej, n_acc, n_rej = self._stage_outcome(*cleaned_lazy[name], run_id, f"clean/{name}")
             cleaned[name] = (acc, rej)
-            transform_rejects.append(rej)
+            if name != "inventory":  # stock is judged once for each snapshot date, by the load
+                transform_rejects.append(rej)
             metrics.append(("Transform", name, ins[name], n_acc, n_rej, t.seconds()))
 
+        # The first cycle of a day snapshots the stock of every product, later ones only of changed products.
+        last_day = state.get("inv:date")
+        stock = (raw["shop_products"] if last_day == o.run_date.isoformat() else raw_all["shop_products"],
+                 [o.run_date] if last_day else o.inventory_dates)
+
         # ---- load: dimensions, then facts; one commit for all
         result = CycleResult(run_id, "Running")
-        new_paths, load_rejects = self._load(run_id, cleaned, raw, paths, o, result, metrics)
+        new_paths, load_rejects = self._load(run_id, cleaned, paths, stock, result, metrics)
         self.wh.commit(run_id, new_paths)
 
         # ---- logs, then state last
@@ -270,10 +301,8 @@ class Cycle:
         batch["shop_users"] = users
         opened = None
         if paths and o.use_state:
-            facts = {t: self.wh.read(t, paths) for t in ("fact_sales", "fact_payment", "fact_shipment", "fact_return")}
-            if all(f is not None for f in facts.values()):
-                opened = open_ids(facts["fact_sales"], facts["fact_payment"], facts["fact_shipment"],
-                                  facts["fact_return"])
+            opened = open_ids(*[self.wh.read(t, paths) for t in ("fact_sales", "fact_payment", "fact_shipment",
+                                                                 "fact_return")])
         open_table = {"shop_orders": "orders", "shop_payments": "payments", "shop_shipments": "shipment",
                       "shop_returns": "returns"}
         for t in CAPPED:
@@ -291,7 +320,7 @@ class Cycle:
         cart, proposed["ts:cart_items"] = capture.extract_lookback(
             raw["shop_cart_items"], dt.datetime.fromisoformat(ts) if ts else None)
         batch["shop_cart_items"] = cart
-        changed = capture.changed_since(raw["shop_products"], stored_fp)
+        changed = capture.changed_since(latest_products(raw["shop_products"]), stored_fp)
         batch["shop_products"] = raw["shop_products"].join(changed.select(F.col("product_id").alias("id")), "id",
                                                            "left_semi")
         batch["shop_categories"] = raw["shop_categories"]
@@ -325,7 +354,8 @@ class Cycle:
         return out
 
     # ------------------------------------------------------------------ load
-    def _load(self, run_id, cleaned, raw, paths, o, result: CycleResult, metrics):
+    def _load(self, run_id, cleaned, paths, stock, result: CycleResult, metrics):
+        """Merge the cleaned batch into the warehouse; ``stock`` is the product feed and dates to snapshot."""
         new_paths: dict[str, str] = {}
         load_rejects: list[DataFrame] = []
         old = {t: self.wh.read(t, paths) for t in WAREHOUSE_TABLES}
@@ -371,8 +401,12 @@ class Cycle:
             prior = old[table]
             offered = result_count(metrics, "Transform", dataset)
             keyed = assign_surrogate_keys(members, None if prior is None else prior.select(*nk, key_col), nk,
-                                          key_col, known_rows=offered).drop("is_new")
+                                          key_col).drop("is_new")
             batch = keyed.select(key_col, *members.columns)
+            if table == "dim_geography" and prior is not None:
+                # An address keeps the spelling it was first loaded with.
+                batch = batch.join(prior, nk, "left_anti").unionByName(
+                    prior.select(*batch.columns).join(batch, nk, "left_semi"))
             write(table, upsert_tagged(prior, batch, nk), offered, t)
 
         # carriers: one member per name ignoring case and accents, insert-only
@@ -386,8 +420,7 @@ class Cycle:
                               F.collate(seen["carrier_name"], warehouse.CARRIER_COLLATION)
                               == F.collate(F.col("_old"), warehouse.CARRIER_COLLATION), "left_anti")
         keyed = assign_surrogate_keys(fresh, None if prior is None else prior.select("carrier_name", "carrier_key"),
-                                      ["carrier_name"], "carrier_key",
-                                      known_rows=result_count(metrics, "Transform", "shipment")).drop("is_new")
+                                      ["carrier_name"], "carrier_key").drop("is_new")
         carriers = keyed.select("carrier_key", "carrier_name").withColumn("_outcome", F.lit("inserted"))
         merged = carriers if prior is None else prior.withColumn("_outcome", F.lit("unchanged")).unionByName(carriers)
         write("dim_carrier", merged, seen.count(), t)
@@ -402,10 +435,8 @@ class Cycle:
             versions = continue_history(prior.drop("product_key"), polls, "product_id", "extracted_at",
                                         warehouse.PRODUCT_TRACKED)
         nk = TABLE_KEYS["dim_product"]
-        # A product has at most one version per accepted poll, so the poll count bounds the versions.
         keyed = assign_surrogate_keys(versions, None if prior is None else prior.select(*nk, "product_key"), nk,
-                                      "product_key", known_rows=result_count(metrics, "Transform", "product")
-                                      + (0 if prior is None else result_count_rows(prior))).drop("is_new")
+                                      "product_key").drop("is_new")
         dim_product, _ = self._stage(keyed.select("product_key", *versions.columns), run_id, "dim_product")
         write("dim_product", upsert_tagged(prior, dim_product, nk), result_count(metrics, "Transform", "product"), t)
         dim_product = self.spark.read.parquet(new_paths["dim_product"])
@@ -437,7 +468,9 @@ class Cycle:
             carrier=self.spark.read.parquet(new_paths["dim_carrier"]).select("carrier_name"),
             product=dim_product, labels=warehouse.label_dimensions(self.spark),
         )
-        facts = warehouse.load_facts(cleaned, dims, raw["shop_products"], o.inventory_dates)
+        products, dates = stock
+        facts = warehouse.load_facts(cleaned, dims, products, dates)
+        load_rejects.append(warehouse.inventory_snapshots(products, dates)[1])
         for table in warehouse.FACT_TABLES:
             t = Timer()
             rows, rejected, n_rows, n_rej = self._stage_outcome(*facts[table], run_id, f"fact/{table}")
@@ -505,10 +538,6 @@ class Cycle:
         self.wh.append(st.coalesce(1), "state")
 
 
-def result_count_rows(df: DataFrame) -> int:
-    return df.count()
-
-
 def write_observed(df: DataFrame, path: str, partition_by: Sequence[str] = (), outcome_col: str | None = None,
                    kinds: Sequence[str] = ()) -> dict[str, int]:
     """Write ``df`` as Parquet and return its row count (and outcome or kind counts) from the same job."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,23 +106,56 @@ def capped_backlog_drain(spark: SparkSession, root: str, cap: int = DEFAULT_CAP)
     return union_all(parts)
 
 
-def incremental_cycle(spark: SparkSession, root: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    """A capped first cycle, then a steady-state cycle that picks up the rest and re-reads open records.
+def incremental_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """A full first load, then a steady-state cycle that reads only what is new, changed or still open.
 
     Output per warehouse table: rows offered, inserted, updated and unchanged in the second cycle,
     and the table's rows after it.
     """
     cycle = new_cycle(spark, root)
-    cycle.run(CycleOptions(cap=cap))
-    res = cycle.run(CycleOptions(cap=cap))
+    cycle.run()
+    res = cycle.run()
     return _rows(spark, [(t, res.offered[t], *res.outcomes[t], res.table_rows[t]) for t in WAREHOUSE_TABLES],
                  "table_name string, offered long, inserted long, updated long, unchanged long, rows long")
 
 
+def next_day_cycle(spark: SparkSession, root: str, day: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
+    """What a cycle on a new day does to each table when the source is as it was: it adds the day's stock."""
+    cycle = new_cycle(spark, root)
+    before = cycle.run().table_rows
+    after = cycle.run(CycleOptions(run_date=day))
+    return _rows(spark, [(t, after.outcomes[t][0], after.outcomes[t][1], before[t] - after.outcomes[t][1])
+                         for t in WAREHOUSE_TABLES], "table_name string, inserted long, updated long, unchanged long")
+
+
+class InterruptedCycle(Cycle):
+    """A cycle whose load ends with the given error, to show what the run log keeps of it."""
+
+    error: BaseException
+
+    def _load(self, *args):
+        raise self.error
+
+
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """The run log after a run that stopped dead, one that failed, a full load and one that has just started."""
+    cycle = new_cycle(spark, root)
+    broken = InterruptedCycle(spark, cycle.wh.path, root)
+    for error in (KeyboardInterrupt(), RuntimeError("the load was interrupted")):
+        broken.error = error
+        try:
+            broken.run(CycleOptions(trigger="Cron"))
+        except type(error):
+            pass
+    cycle.run(CycleOptions(trigger="Manual"))
+    cycle.start("Cron")
+    return cycle.history()
+
+
 def extract_changes(spark: SparkSession, root: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    """Rows captured per source table by a first capped cycle's extract, parents included."""
+    """Rows that the cycle after a full load captures per source table, open records and parents included."""
     cycle = new_cycle(spark, root)
-    raw = read_sources(spark, root)
-    batch, _, _ = cycle._capture(raw, {}, None, {}, CycleOptions(cap=cap))
+    cycle.run()
+    batch = cycle.capture_changes(CycleOptions(cap=cap))
     return union_all([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
                       for t, df in sorted(batch.items())])

@@ -315,7 +315,7 @@ def inventory_snapshots(products: DataFrame, run_dates: Sequence[dt.date]) -> tu
     dates = F.array(*[F.lit(d) for d in sorted(set(run_dates))])
     matching = F.filter(dates, lambda r: (r >= F.col("_day")) & (F.col("_next").isNull() | (r < F.col("_next"))))
     snaps = spans.select("id", "seller_id", "stock_quantity", F.explode(matching).alias("snapshot_date"))
-    rule = Rule("stock_rule", F.col("stock_quantity").isNull() | (F.col("stock_quantity") < 0), "negative/NULL stock")
+    rule = Rule("stock_rule", F.col("stock_quantity").isNull() | (F.col("stock_quantity") < 0), retail.stated("stock must be zero or more", "stock_quantity"))
     accepted, rejects = quarantine(snaps, [rule], "products", F.col("id"))
     return accepted.select(
         date_key("snapshot_date").alias("date_key"), "snapshot_date", F.col("id").alias("product_id"),

@@ -175,15 +175,17 @@ OPEN_STATUSES = {
 }
 
 
-def open_ids(sales: DataFrame, payments: DataFrame, shipments: DataFrame, returns: DataFrame) -> DataFrame:
-    """(table_name, id) of loaded records whose status is open."""
+def open_ids(sales: DataFrame | None, payments: DataFrame | None, shipments: DataFrame | None,
+             returns: DataFrame | None) -> DataFrame | None:
+    """(table_name, id) of loaded records whose status is open; a fact not loaded yet has none."""
     specs = [
         ("orders", sales, "order_id", "order_status"),
         ("payments", payments, "payment_id", "payment_status"),
         ("shipment", shipments, "shipment_id", "shipment_status"),
         ("returns", returns, "return_id", "return_status"),
     ]
-    return union_all([
+    specs = [spec for spec in specs if spec[1] is not None]
+    return None if not specs else union_all([
         df.filter(F.col(status).isin(*OPEN_STATUSES[name])).select(F.lit(name).alias("table_name"),
                                                                    F.col(id_col).alias("id")).distinct()
         for name, df, id_col, status in specs

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 CATALOG_DDL = "run_id long, table_name string, part string, path string"
 
@@ -101,7 +100,4 @@ class Warehouse:
         return self._read(f"{self.path}/_{log}")
 
     def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        return self.spark.read.parquet(path) if self.exists(path) else None

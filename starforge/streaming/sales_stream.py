@@ -60,7 +60,9 @@ def load_sales_stream(spark: SparkSession, root: str, source_path: str, wh: Ware
     run_stream(spark, source_path, "shop_orders", wh, apply, files_per_batch)
     fact = wh.read("fact_sales")
     if fact is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in warehouse.FACT_SALES_COLUMNS))
+        none = {t: scan_source(spark, root, t).limit(0) for t in ("shop_order_items", "shop_orders", "shop_products",
+                                                                  "shop_order_coupons")}
+        fact = warehouse.load_fact_sales(retail.clean_sales(*none.values())[0], dims)[0]
     return fact.select(*warehouse.FACT_SALES_COLUMNS)
 
 

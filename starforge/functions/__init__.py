@@ -15,6 +15,6 @@ from .text import normalize_text, or_unknown, smart_title
 
 __all__ = [
     "DISCOUNT_TYPES", "ORDER_STATUSES", "PAYMENT_METHODS", "PAYMENT_STATUSES", "RETURN_STATUSES",
-    "SHIPMENT_STATUSES", "canonical_label", "date_key", "day_lag", "in_calendar", "normalize_text",
+    "SHIPMENT_STATUSES", "canonical_label", "date_key", "day_lag", "normalize_text",
     "or_unknown", "parse_money", "smart_title", "to_day",
 ]

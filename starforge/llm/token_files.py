@@ -27,27 +27,29 @@ BLOCK_TOKENS = 1 << 18
 CACHED_WORDS = 2_000_000  # words whose ids a worker process remembers
 BLOCKS = "part int, start long, doc_ids array<long>, sizes array<long>, offsets array<long>, bits binary"
 
-_SMALL = np.array([97 <= b <= 122 for b in range(256)])
+#: Kinds of bytes in a word: 1 letter, 2 digit, 3 other sign; 0 is white space, an apostrophe or part of a longer character.
+_KIND = np.array([0 if b <= 32 or b >= 127 or b == ord("'") else 1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3 for b in range(256)])
+#: Whether a word can be cut between a byte of one kind and one of another; digits stand alone.
+_CUT = np.array([[False] * 4, [False, False, True, True], [False, True, True, True], [False, True, True, False]])
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _without_stops(data: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Make the comma or full stop that ends a word after a small letter a word of its own."""
-    end = data[last - 1]
-    stop = ((end == ord(",")) | (end == ord("."))) & (last - first > 1) & _SMALL[data[last - 2]]
-    places = np.flatnonzero(stop)
-    cut = last[places] - 1
-    last = last.copy()
-    last[places] -= 1
-    return np.insert(first, places + 1, cut), np.insert(last, places + 1, cut + 1), at + np.concatenate(([0], np.cumsum(stop)))[at]
+def _cut_words(data: np.ndarray, offsets: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut words into runs of letters, single digits and runs of other signs, as far as they are ASCII."""
+    kind = _KIND[data]
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[1:-1] = _CUT[kind[:-1], kind[1:]]
+    cut[offsets] = False
+    places = np.flatnonzero(cut)
+    return np.sort(np.concatenate((first, places))), np.sort(np.concatenate((last, places))), at + np.searchsorted(places, offsets)
 
 
 class WordIds:
     """Token ids of words, each encoded once.
 
     The tokenizer must cut at white space and drop it, so a text's ids are those of its words in a row.  Where it also cuts
-    between a letter and a comma or full stop, or takes capitals as small letters, fewer different words are left.
+    between letters, digits and other signs, or takes capitals as small letters, fewer different words are left.
     """
 
     _open: dict[str, WordIds] = {}
@@ -58,7 +60,9 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.folds, self.cuts = ids("A") == ids("a"), ids("a,") == ids("a ,") and ids("a.") == ids("a .")
+        signs = [chr(b) for b in np.flatnonzero(_KIND == 3)]
+        self.folds, self.cuts = ids("A") == ids("a"), ids(" ".join(f"a{s}b1{s}22c" for s in signs)) == ids(" ".join(f"a {s} b 1 {s} 2 2 c" for s in signs))
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     @classmethod
@@ -75,11 +79,14 @@ class WordIds:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts laid end to end, and the n+1 offsets of each text's ids."""
-        if self.folds and b"<|" not in data.tobytes():  # special tokens keep their case
-            data = LOWER[data]
+        lower = LOWER[data]
+        whole = lower.tobytes()
+        plain = not any(s in whole for s in self.special)  # special tokens keep their case and stay in one piece
+        if plain and self.folds:
+            data = lower
         first, last, at = word_places(data, offsets)
-        if self.cuts:
-            first, last, at = _without_stops(data, first, last, at)
+        if plain and self.cuts:
+            first, last, at = _cut_words(data, offsets, first, last, at)
         hashes, one, which = np.unique(stretch_hashes(prefix_hashes(data), first, last), return_index=True, return_inverse=True)
         if len(self.number) > CACHED_WORDS:
             self.clear()

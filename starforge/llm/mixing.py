@@ -16,11 +16,11 @@ from starforge.llm.tables import RunTables
 
 BYTES_PER_TOKEN = 4  # by which the length of a text is turned into tokens
 
-#: Topics and what marks them, tried in this order.
+#: Topics and what marks them, tried in this order.  Looking ahead for the first character passes quickly over most of a text.
 TOPICS = {
-    "licence": r"(?i)licen[sc]ed? (under|agreement)|all rights reserved|copyright|\(c\) [0-9]{4}",
+    "licence": r"(?i)(?=[lac(])(?:licen[sc]ed? (under|agreement)|all rights reserved|copyright|\(c\) [0-9]{4})",
     "table": r" \| [^|\n]{1,80} \| ",
-    "contact": r"[A-Za-z0-9._-]+@[A-Za-z0-9-]+\.[a-z]|\+[0-9]{1,3} ?\(?[0-9]{3}",
+    "contact": r"(?=[@+])(?:(?<=[A-Za-z0-9._-])@[A-Za-z0-9-]+\.[a-z]|\+[0-9]{1,3} ?\(?[0-9]{3})",
 }
 
 

@@ -8,7 +8,8 @@ their group leave after each pass:
    stands for a run of suffixes, some 75 on average;
 2. by all bytes of the run.  Equal runs hold equal suffixes throughout;
 3. by the suffixes themselves, in runs that share their anchor with a different run: these are the edges of
-   repeated passages.
+   repeated passages.  Runs of a frequent anchor are dealt out in groups of bounded size.  What a group can't settle
+   itself, suffixes further out than the repeats found in it, is looked up among those of the other groups.
 
 A group that is left has the same bytes through the whole depth, so its members are exactly the repeats.
 """
@@ -26,7 +27,7 @@ from starforge.llm.hashing import mix, passes, prefix_hashes, stretch_hashes, te
 from starforge.llm.tables import RunTables
 
 ANCHOR_BYTES = 50
-GROUP_ROWS = 64  # runs of one anchor that one task compares; the runs of more frequent ones are dealt out by suffix
+GROUP_ROWS = 1024  # runs of one anchor, about, that are compared at a time
 _PLACE_BITS = np.uint64(32)
 
 
@@ -109,45 +110,51 @@ def _suffixes(table: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray
 
 
 def _compare(length: int) -> Callable[[Batches], Batches]:
-    """In rows sorted by anchor: the first and last suffix of each lone run that occurs in another run too."""
+    """In rows sorted by anchor and group: the first and last suffix of each lone run that occurs in another run too.
+
+    These rows have no ``suffix``.  Where an anchor has several groups, there is also one row for each different suffix of
+    a group.  It names its run only if another group may still show that the suffix is a repeat and that matters.
+    """
     def found(table: pa.Table) -> pa.RecordBatch:
         row, place, hashes = _suffixes(table, length)
-        _, at, count = np.unique(hashes, return_inverse=True, return_counts=True)
-        again = (count[at] > 1) & (table.column("n").to_numpy() == 1)[row]
-        rows, begin = np.unique(row[again], return_index=True)
-        places = place[again]
-        ends = np.concatenate((begin[1:], [len(places)])) - 1
+        different, one, at, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        lone = table.column("n").to_numpy() == 1
+        again = np.flatnonzero((count[at] > 1) & lone[row])
+        low, high = np.full(len(lone), length), np.full(len(lone), -1)
+        np.minimum.at(low, row[again], place[again])
+        np.maximum.at(high, row[again], place[again])
+        rows, whole = np.flatnonzero(high >= 0), table.column("whole").to_numpy()
+        if table.column("groups")[0].as_py() == 1:
+            different, one = different[:0], one[:0]
+        own, spot = row[one], place[one]
+        # All repeats in a run hold its anchor, so those between the first and the last one add no bytes.
+        matters = lone[own] & ((spot < low[own]) | (spot > high[own]))
+        suffix = np.concatenate((np.zeros(len(rows), dtype=np.int64), different.view(np.int64)))
         return pa.RecordBatch.from_arrays(
-            [pa.array(table.column("whole").to_numpy()[rows]), pa.array(places[begin]), pa.array(places[ends] if len(rows) else begin)],
-            ["whole", "low", "high"])
+            [pa.array(suffix, mask=np.arange(len(suffix)) < len(rows)),
+             pa.array(np.concatenate((whole[rows], whole[own])), mask=np.concatenate((np.zeros(len(rows), dtype=bool), ~matters))),
+             pa.array(np.concatenate((low[rows], spot))), pa.array(np.concatenate((high[rows], spot)))],
+            ["suffix", "whole", "low", "high"])
 
     def compare(batches: Batches) -> Batches:
         held: pa.Table | None = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([held, table]) if held is not None else table
-            anchors = table.column("anchor").to_numpy()
-            cut = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
-            if cut:
-                yield found(table.slice(0, cut))
-            held = table.slice(cut)
+            anchor, grp, groups = (table.column(c).to_numpy() for c in ("anchor", "grp", "groups"))
+            cuts = np.flatnonzero((anchor[1:] != anchor[:-1]) | (grp[1:] != grp[:-1])) + 1
+            # Suffixes of different anchors differ, so only groups of an anchor with several need a comparison of their own.
+            alone = (groups[cuts] > 1) | (groups[cuts - 1] > 1)
+            begin = 0
+            for cut in [*cuts[:-1][alone[:-1]].tolist(), *cuts[-1:].tolist()]:
+                yield found(table.slice(begin, cut - begin))
+                begin = cut
+            held = table.slice(begin)
         if held is not None and held.num_rows:
             yield found(held)
     return compare
 
 
-def _dealt(length: int) -> Callable[[Batches], Batches]:
-    def dealt(batches: Batches) -> Batches:
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 2000):
-                part = batch.slice(begin, 2000)
-                row, place, hashes = _suffixes(part, length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(part.column("whole").to_numpy()[row]), pa.array(part.column("n").to_numpy()[row]), pa.array(place)],
-                    ["suffix", "whole", "n", "place"])
-    return dealt
-
-
 def _cut(batches: Batches) -> Batches:
     """Merge the spans of each text and take their bytes out."""
     for batch, data, offsets in passes(batches, "text"):
@@ -197,16 +204,19 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     to_compare = kinds.join(mixed, "anchor").groupBy("text_key").agg(F.collect_list(F.struct("anchor", "whole", "n", "kinds", "first", "last")).alias("runs"))
     one_text = keyed.select("text_key", "text").join(to_compare, "text_key").dropDuplicates(["text_key"])
     pieces = tables.keep(one_text.mapInArrow(_pieces(length), "anchor long, whole long, n long, kinds long, piece binary"))
-    few = pieces.where(F.col("kinds") <= GROUP_ROWS).repartition("anchor").sortWithinPartitions("anchor")
-    edges = few.mapInArrow(_compare(length), "whole long, low long, high long")
-    suffixes = tables.keep(pieces.where(F.col("kinds") > GROUP_ROWS).mapInArrow(_dealt(length), "suffix long, whole long, n long, place long"))
-    twice = tables.keep(suffixes.groupBy("suffix").agg(F.count("*").alias("times")).where("times > 1").select("suffix"))
-    more = suffixes.where("n = 1").join(twice, "suffix").groupBy("whole").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-    edges = edges.union(more).join(kinds.where("n = 1").select("whole", "text_key", "first"), "whole")
+    groups = F.ceil(F.col("kinds") / GROUP_ROWS)
+    dealt = pieces.withColumn("groups", groups).withColumn("grp", F.pmod(F.xxhash64("whole"), F.col("groups"))).drop("kinds")
+    dealt = dealt.repartition("anchor", "grp").sortWithinPartitions("anchor", "grp")
+    compared = tables.keep(dealt.mapInArrow(_compare(length), "suffix long, whole long, low long, high long"))
+    suffixes = compared.where("suffix is not null")
+    twice = suffixes.groupBy("suffix").agg(F.count("*").alias("groups")).where("groups > 1").select("suffix")
+    further = suffixes.where("whole is not null").join(twice, "suffix", "left_semi").select("whole", "low", "high")
+    edges = compared.where("suffix is null").select("whole", "low", "high").union(further)
+    edges = edges.groupBy("whole").agg(F.min("low").alias("low"), F.max("high").alias("high")).join(kinds.where("n = 1").select("whole", "text_key", "first"), "whole")
     edges = edges.select("text_key", (F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high") + length).alias("high"))
 
     spans = tables.keep(inside.union(edges).groupBy("text_key").agg(F.collect_set(F.struct("low", "high")).alias("spans")))
-    tables.drop(again, kinds, pieces, suffixes, twice)
+    tables.drop(again, kinds, pieces, compared)
     none = F.array().cast("array<struct<low:bigint,high:bigint>>")
     return keyed.join(spans, "text_key", "left").select("doc_id", "text", F.coalesce("spans", none).alias("spans")).mapInArrow(
         _cut, "doc_id long, n_bytes long, spans array<struct<low:long,high:long>>, kept binary")

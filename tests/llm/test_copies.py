@@ -63,7 +63,9 @@ def test_large_group_is_one_component(spark):
     assert {r["component_id"] for r in found} == {0} and len(found) == 300
 
 
-def test_repeated_passages(spark, texts):
+@pytest.mark.parametrize("group_rows", [repeats.GROUP_ROWS, 2])
+def test_repeated_passages(spark, texts, monkeypatch, group_rows):
+    monkeypatch.setattr(repeats, "GROUP_ROWS", group_rows)
     raw = [(text or "").encode() for _, text in texts]
     seen = Counter(t[i : i + 200] for t in raw for i in range(len(t) - 199))
     want = Counter()

@@ -715,3 +715,58 @@ SELECT * FROM carted JOIN bought USING (customer_user_id, product_id)
 """
 
 REFERENCE_SQL.update({"sales_by_tag": SALES_BY_TAG, "cart_funnel": CART_FUNNEL})
+
+ORDER_LIFECYCLE = f"""
+WITH s AS ({LOAD_FACT_SALES}), p AS ({LOAD_FACT_PAYMENT}), h AS ({LOAD_FACT_SHIPMENT}), r AS ({LOAD_FACT_RETURN}),
+ids AS (SELECT order_id FROM s UNION SELECT order_id FROM p UNION SELECT order_id FROM h),
+sold AS (SELECT order_id, count(*) AS lines, sum(subtotal - allocated_discount) AS net FROM s GROUP BY 1),
+paid AS (SELECT order_id, sum(amount) FILTER (WHERE payment_status = 'Success') AS paid,
+                count(*) FILTER (WHERE payment_status = 'Failed') AS failed FROM p GROUP BY 1),
+sent AS (SELECT order_id, min(shipped_date_key) AS shipped, max(actual_delivery_date_key) AS delivered FROM h GROUP BY 1),
+back AS (SELECT s.order_id, sum(r.refund_amount) AS refunded FROM r JOIN s USING (order_item_id)
+         WHERE r.return_status = 'Refunded' GROUP BY 1)
+SELECT order_id, coalesce(lines, 0) AS lines, coalesce(net, 0) AS net_sales, coalesce(paid, 0) AS paid,
+       coalesce(failed, 0) AS failed_payments, shipped AS shipped_date_key, delivered AS delivered_date_key,
+       coalesce(refunded, 0) AS refunded
+FROM ids LEFT JOIN sold USING (order_id) LEFT JOIN paid USING (order_id) LEFT JOIN sent USING (order_id)
+LEFT JOIN back USING (order_id)
+"""
+
+SELLER_SCORECARD = f"""
+WITH s AS ({LOAD_FACT_SALES}), r AS ({LOAD_FACT_RETURN}), v AS ({LOAD_FACT_REVIEW}),
+m AS (SELECT seller_user_id, CAST(date_key // 10000 AS INTEGER) AS year, CAST(date_key // 100 % 100 AS INTEGER) AS month_num,
+             order_item_id, subtotal - allocated_discount AS net FROM s),
+sold AS (SELECT seller_user_id, year, month_num, count(*) AS lines, sum(net) AS net_sales FROM m GROUP BY ALL),
+back AS (SELECT seller_user_id, year, month_num, count(DISTINCT order_item_id) AS returned_lines, sum(refund_amount) AS refunded
+         FROM m JOIN (SELECT order_item_id, refund_amount FROM r WHERE return_status = 'Refunded') USING (order_item_id) GROUP BY ALL),
+rated AS (SELECT seller_user_id, year, month_num, count(*) AS reviews, avg(rating) AS avg_rating
+          FROM m JOIN (SELECT order_item_id, rating FROM v) USING (order_item_id) GROUP BY ALL)
+SELECT seller_user_id, year, month_num, lines, net_sales, coalesce(returned_lines, 0) AS returned_lines,
+       coalesce(refunded, 0) AS refunded, coalesce(reviews, 0) AS reviews, avg_rating
+FROM sold LEFT JOIN back USING (seller_user_id, year, month_num) LEFT JOIN rated USING (seller_user_id, year, month_num)
+"""
+
+CUSTOMER_COHORTS = f"""
+WITH s AS ({LOAD_FACT_SALES}),
+m AS (SELECT *, make_date(date_key // 10000, date_key // 100 % 100, 1) AS month FROM s),
+c AS (SELECT customer_user_id, min(month) AS cohort_month FROM m GROUP BY 1),
+n AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+       count(DISTINCT customer_user_id) AS customers, count(DISTINCT order_id) AS orders,
+       sum(subtotal - allocated_discount) AS net_sales, count(DISTINCT customer_user_id) / cohort_size AS retention
+FROM m JOIN c USING (customer_user_id) JOIN n USING (cohort_month) GROUP BY 1, 2, 3
+"""
+
+COUPON_PERFORMANCE = f"""
+WITH s AS ({LOAD_FACT_SALES}), u AS ({LOAD_FACT_ORDER_COUPON}), q AS ({CLEAN_COUPONS}),
+o AS (SELECT order_id, sum(subtotal) AS gross FROM s GROUP BY 1)
+SELECT q.coupon_id, q.code, count(u.order_id) AS uses, count(DISTINCT u.customer_user_id) AS customers,
+       coalesce(sum(u.discount_applied), 0) AS discount, coalesce(sum(o.gross), 0) AS gross_sales,
+       count(*) FILTER (WHERE u.date_key < {dkey('q.valid_from')} OR u.date_key > {dkey('q.valid_until')}) AS uses_outside
+FROM q LEFT JOIN u ON u.coupon_id = q.coupon_id LEFT JOIN o ON o.order_id = u.order_id GROUP BY 1, 2
+"""
+
+REFERENCE_SQL.update({
+    "order_lifecycle": ORDER_LIFECYCLE, "seller_scorecard": SELLER_SCORECARD, "customer_cohorts": CUSTOMER_COHORTS,
+    "coupon_performance": COUPON_PERFORMANCE,
+})

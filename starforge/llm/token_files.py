@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ BLOCKS = "part int, start long, doc_ids array<long>, sizes array<long>, offsets
 
 #: Kinds of bytes in a word: 1 letter, 2 digit, 3 other sign; 0 is white space, an apostrophe or part of a longer character.
 _KIND = np.array([0 if b <= 32 or b >= 127 or b == ord("'") else 1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3 for b in range(256)])
+_SMALL = np.array([97 <= b <= 122 for b in range(256)])
 #: Whether a word can be cut between a byte of one kind and one of another; digits stand alone.
 _CUT = np.array([[False] * 4, [False, False, True, True], [False, True, True, True], [False, True, True, False]])
 
@@ -62,6 +63,11 @@ class WordIds:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         signs = [chr(b) for b in np.flatnonzero(_KIND == 3)]
         self.folds, self.cuts = ids("A") == ids("a"), ids(" ".join(f"a{s}b1{s}22c" for s in signs)) == ids(" ".join(f"a {s} b 1 {s} 2 2 c" for s in signs))
+        # Words of small letters alone can skip the steps before the vocabulary where these leave such words as they are.
+        self.direct, letters = Tokenizer.from_file(path), "abcdefghijklmnopqrstuvwxyz"
+        before, split = self.direct.normalizer, self.direct.pre_tokenizer
+        if (not before or before.normalize_str(letters) == letters) and (not split or [w for w, _ in split.pre_tokenize_str(letters)] == [letters]):
+            self.direct.normalizer = self.direct.pre_tokenizer = None
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
@@ -91,15 +97,21 @@ class WordIds:
         if len(self.number) > CACHED_WORDS:
             self.clear()
         keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.number]
-        if new:
-            words = [data[first[i] : last[i]].tobytes().decode("utf-8") for i in one[new].tolist()]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            known = len(self.number)
-            self.number.update(zip([keys[i] for i in new], range(known, known + len(new)), strict=True))
+        number = np.fromiter(map(self.number.get, keys, repeat(-1)), dtype=np.int64, count=len(keys))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            others = np.concatenate(([0], np.cumsum(~_SMALL[data])))
+            letters = others[first[one[new]]] == others[last[one[new]]]
+            new = np.concatenate((new[letters], new[~letters]))
+            raw, n_letters = data.tobytes(), int(letters.sum())
+            words = [raw[i:j].decode("utf-8") for i, j in zip(first[one[new]].tolist(), last[one[new]].tolist(), strict=True)]
+            found = [e.ids for e in self.direct.encode_batch_fast(words[:n_letters], add_special_tokens=False)]
+            found += [e.ids for e in self.tokenizer.encode_batch_fast(words[n_letters:], add_special_tokens=False)]
+            number[new] = np.arange(len(self.number), len(self.number) + len(new))
+            self.number.update(zip(hashes[new].tolist(), number[new].tolist(), strict=True))
             self.start = np.concatenate([self.start, self.start[-1] + np.cumsum([len(x) for x in found])])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)])
-        number = np.array([self.number[h] for h in keys], dtype=np.int64)[which]
+        number = number[which]
         begin, size = self.start[number], self.start[number + 1] - self.start[number]
         ends = np.concatenate(([0], np.cumsum(size)))
         places = np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])

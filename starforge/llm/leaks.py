@@ -1,8 +1,9 @@
 """Benchmark items that training documents hold, also when they were edited or paraphrased in part.
 
-Runs of three words of an item that are rare in the corpus are its seeds.  Where a document holds a seed, the
-passage around it is aligned with the item by Smith-Waterman over words, and the share of the item that the
-alignment recovers decides.
+Runs of three words of an item are its seeds, however common they are.  Where a document holds a seed, the passage
+around it is aligned with the item by Smith-Waterman over words, and the share of the item that the alignment recovers
+decides.  An alignment never scores more than the words of the item that the passage has, so passages with too few of
+them are passed over without loss.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.hashing import mix, passes
+from starforge.llm.hashing import STEP, mix, passes
 from starforge.llm.shingles import word_hashes
 
 SEED_WORDS = 3
 #: Words of benchmark text that one scan of the documents looks for; larger benchmarks take several scans.
 SCAN_WORDS = 5_000_000
+#: Seeds found in documents that are looked at together; a document with more of them is looked at alone.
+SEEDS_AT_ONCE = 1_000_000
 MISMATCH, GAP = 0.5, 0.5  # what an alignment loses for a word replaced, added or left out; a match wins 1
 
 #: ASCII characters other than letters and digits separate words, so punctuation doesn't matter.
@@ -51,9 +54,6 @@ class Items:
         none = np.zeros(0, dtype=np.int64)
         return cls([], none.view(np.uint64), np.zeros(1, dtype=np.int64), none.view(np.uint64), none, none)
 
-    def only(self, chosen: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.at, self.seeds[chosen], self.item[chosen], self.place[chosen])
-
 
 def _runs_of_words(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text number and place in the text of every run of SEED_WORDS words; a shorter text is one run."""
@@ -81,19 +81,6 @@ def _finder(seeds: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return find
 
 
-def _count(seeds: np.ndarray) -> Callable[[Batches], Batches]:
-    """Documents that hold each seed."""
-    def count(batches: Batches) -> Batches:
-        find, n = _finder(seeds), np.zeros(len(seeds), dtype=np.int64)
-        for _, data, offsets in passes(batches, "text"):
-            runs, text, _ = _runs_of_words(*word_hashes(data, offsets, BETWEEN_WORDS))
-            hits = find(runs)
-            found = np.unique(np.stack([text[hits], np.searchsorted(seeds, runs[hits])]), axis=1)[1]
-            n += np.bincount(found, minlength=len(seeds))
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], ["seed", "n"])
-    return count
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Best local alignment of two sequences of words: its score and where it ends in the passage."""
     steps = GAP * np.arange(1, len(passage) + 1)
@@ -109,46 +96,92 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+class _Vocabulary:
+    """The words of each item as a table of bits, which may hold a word too many but never lacks one."""
+
+    def __init__(self, items: Items):
+        self.shift = np.uint64(64 - min(28, max(16, int(len(items.words)).bit_length() + 5)))
+        self.bits = np.zeros(1 << (64 - int(self.shift)), dtype=bool)
+        self.bits[self._spots(items.words, np.repeat(np.arange(len(items.ids)), np.diff(items.at)))] = True
+
+    def _spots(self, words: np.ndarray, item: np.ndarray) -> np.ndarray:
+        return (((words ^ (item.astype(np.uint64) * STEP)) * STEP) >> self.shift).astype(np.int64)
+
+    def shared(self, words: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """How many of words[low:high] the item has, for each passage."""
+        out = np.zeros(len(low), dtype=np.int64)
+        ends = np.cumsum(high - low)
+        begin = 0
+        while begin < len(low):
+            done = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, done + SEEDS_AT_ONCE, side="right")))
+            size = (high - low)[begin:end]
+            starts = np.cumsum(size) - size
+            at = np.arange(int(size.sum())) + np.repeat(low[begin:end] - starts, size)
+            known = self.bits[self._spots(words[at], np.repeat(item[begin:end], size))]
+            out[begin:end] = np.add.reduceat(known, starts, dtype=np.int64)
+            begin = end
+        return out
+
+
 def _match(items: Items, least: float, least_words: int) -> Callable[[Batches], Batches]:
-    def found(words: np.ndarray, item: int, offsets: np.ndarray) -> tuple[float, int]:
-        """Best share of an item that a text recovers near the given offsets of its start."""
+    sizes = np.diff(items.at)
+
+    def found(words: np.ndarray, item: int, first: int, last: int, low: int, high: int) -> tuple[float, int]:
+        """Share of an item that words[low:high] recovers, and where it ends; first and last are offsets of its start."""
         own = items.words[items.at[item] : items.at[item + 1]]
-        best, end = 0.0, 0
-        spread = len(own) // 2 + 2
-        groups = np.split(offsets, np.flatnonzero(np.diff(offsets) > spread) + 1)
-        for group in groups:
-            for start in (int(group[0]), int(group[-1])):
-                if start >= 0 and np.array_equal(words[start : start + len(own)], own):
-                    return 1.0, start + len(own)
-            low = max(0, int(group[0]) - spread)
-            score, stop = align(own, words[low : int(group[-1]) + len(own) + spread])
-            if score / len(own) > best:
-                best, end = score / len(own), low + stop
-        return best, end
+        for start in (first, last):
+            if start >= low and np.array_equal(words[start : min(high, start + len(own))], own):
+                return 1.0, start + len(own)
+        if np.isin(own, words[low:high]).sum() < least * len(own):
+            return 0.0, 0
+        score, stop = align(own, words[low:high])
+        return score / len(own), low + stop
 
     def match(batches: Batches) -> Batches:
-        find = _finder(items.seeds)
+        find, vocabulary = _finder(items.seeds), _Vocabulary(items)
         for batch, data, offsets in passes(batches, "text"):
             words, at = word_hashes(data, offsets, BETWEEN_WORDS)
             runs, text, place = _runs_of_words(words, at)
             hits = find(runs)
             first, last = (np.searchsorted(items.seeds, runs[hits], side=s) for s in ("left", "right"))
-            which = np.repeat(np.arange(len(hits)), last - first)
-            seed = np.repeat(first, last - first) + np.arange(len(which)) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
-            doc, item, offset = text[hits][which], items.item[seed], place[hits][which] - items.place[seed]
-            order = np.lexsort((offset, item, doc))
-            doc, item, offset = doc[order], item[order], offset[order]
-            cuts = np.flatnonzero((doc[1:] != doc[:-1]) | (item[1:] != item[:-1])) + 1
-            out: dict[str, list] = {c: [] for c in ("row", "item_id", "score", "first_word", "item_words")}
-            for begin, end in zip([0, *cuts], [*cuts, len(doc)], strict=True) if len(doc) else ():
-                d, i = int(doc[begin]), int(item[begin])
-                size = int(items.at[i + 1] - items.at[i])
-                if size < least_words:
+            best: dict[tuple[int, int], tuple[float, int]] = {}
+            until = np.concatenate(([0], np.cumsum(last - first)))
+            begin = 0
+            while begin < len(hits):
+                end = int(np.searchsorted(until, until[begin] + SEEDS_AT_ONCE, side="right")) - 1
+                if end < len(hits):  # the seeds of a document stay together
+                    whole = int(np.searchsorted(text[hits], text[hits[end]]))
+                    end = whole if whole > begin else int(np.searchsorted(text[hits], text[hits[begin]], side="right"))
+                n = (last - first)[begin:end]
+                which = np.repeat(np.arange(begin, end), n)
+                seed = np.arange(len(which)) + np.repeat(first[begin:end] - (until[begin:end] - until[begin]), n)
+                begin = end
+                long = sizes[items.item[seed]] >= least_words
+                which, seed = which[long], seed[long]
+                if not len(seed):
                     continue
-                score, stop = found(words[at[d] : at[d + 1]], i, np.unique(offset[begin:end]))
-                if score >= least:
-                    for c, v in zip(out, (d, items.ids[i], score, max(0, stop - size), size), strict=True):
-                        out[c].append(v)
+                # Offsets of an item's start, in words of the pass; near ones form a passage.
+                doc, item, offset = text[hits[which]], items.item[seed], place[hits[which]] - items.place[seed]
+                offset += at[doc]
+                order = np.lexsort((offset, item, doc))
+                doc, item, offset = doc[order], item[order], offset[order]
+                spread = sizes[item] // 2 + 2
+                cuts = np.flatnonzero((doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (np.diff(offset) > spread[1:])) + 1
+                head, tail = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(doc)])) - 1
+                doc, item, spread = doc[head], item[head], spread[head]
+                low = np.maximum(at[doc], offset[head] - spread)
+                high = np.minimum(at[doc + 1], offset[tail] + sizes[item] + spread)
+                for k in np.flatnonzero(vocabulary.shared(words, low, high, item) >= least * sizes[item]).tolist():
+                    pair = int(doc[k]), int(item[k])
+                    if best.get(pair, (0.0, 0))[0] < 1:
+                        score, stop = found(words, pair[1], int(offset[head[k]]), int(offset[tail[k]]), int(low[k]), int(high[k]))
+                        if score >= least and score > best.get(pair, (0.0, 0))[0]:
+                            best[pair] = score, stop - int(at[pair[0]])
+            out: dict[str, list] = {c: [] for c in ("row", "item_id", "score", "first_word", "item_words")}
+            for (d, i), (score, stop) in best.items():
+                for c, v in zip(out, (d, items.ids[i], score, max(0, stop - int(sizes[i])), int(sizes[i])), strict=True):
+                    out[c].append(v)
             ids = batch.column("doc_id").take(pa.array(out["row"], pa.int64()))
             keys = batch.column("text_key").take(pa.array(out["row"], pa.int64()))
             yield pa.RecordBatch.from_arrays(
@@ -173,20 +206,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, least_
     for scan in range(scans):
         part = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan).orderBy("item_id", "text").collect()  # bounded by SCAN_WORDS
         items = Items.of([r["item_id"] for r in part], [r["text"] for r in part])
-        if not len(items.seeds):
-            continue
-        seeds = np.unique(items.seeds)
-        counted = rows.select("text").mapInArrow(_count(seeds), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
-        held = np.zeros(len(seeds), dtype=np.int64)
-        held[counted["seed"]] = counted["n"]
-        held = held[np.searchsorted(seeds, items.seeds)]
-        # Rare for its item: an item that leaked into many documents has frequent seeds throughout.
-        usual = np.zeros(len(items.ids))
-        for i in np.unique(items.item[held > 0]):
-            usual[i] = np.median(held[(items.item == i) & (held > 0)])
-        chosen = items.only((held > 0) & (held <= 2 * usual[items.item] + 10))
-        if len(chosen.seeds):
-            out = out.union(rows.mapInArrow(_match(chosen, least, least_words), schema))
+        if len(items.seeds):
+            out = out.union(rows.mapInArrow(_match(items, least, least_words), schema))
     return out
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,40 +37,86 @@ MARKS = frozenset(
     "respond cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login share "
     "sharing social related recommended pager pagination toolbar skip search widget copyright disclaimer".split())
 
+#: Those of them for what readers write, which may be longer than the article.
+TALK = frozenset("comment comments commentlist disqus replies respond".split())
+#: After these words, a name says what an element has or lacks, not what it is.
+HAVING = frozenset("has no with without".split())
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMED = re.compile(r"""\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMAS = re.compile("[,،、,]")
 
 
+Names = frozenset[frozenset[str]]  # each as its words
+
+
 class Element:
-    __slots__ = ("tag", "parent", "children", "aside", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "children", "aside", "marks", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Element | None, aside: bool, marks: Names = frozenset()):
+        self.tag, self.parent, self.aside, self.marks = tag, parent, aside, marks
         self.children: list[Element | str] = []
         self.points = 0.0
         self.chars = self.linked = 0
 
 
-def _marked(attributes: str) -> bool:
-    """Whether the attributes say that an element is hidden or surrounds the article."""
+def _marks(attributes: str) -> tuple[bool, Names]:
+    """Whether the attributes hide an element, and their names that mark it as surrounding the article."""
+    marks: Names = frozenset()
     for name, value in _NAMED.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value, re.I):
-            return True
+            return True, marks
         if name in ("class", "id", "role"):
             for part in value.split():
                 words = [w.lower() for w in _WORD.findall(part)]
-                if words and words[0] not in ("has", "no", "with", "without") and MARKS.intersection(words):
-                    return True
-    return False
+                if MARKS.intersection(takewhile(lambda w: w not in HAVING, words)):
+                    marks |= {frozenset(words)}
+    return False, marks
+
+
+def _free_wrappers(root: Element) -> None:
+    """Marked elements around the article are no asides, such as a layout named after its sidebar.
+
+    The article is below a main element, the longest article element or a marked element with most of the page's text.
+    The last needs a name with other words too: what is called just "ad" is one, however long.
+    """
+    texts: dict[Element | None, int] = {}
+    articles: dict[Element, int] = {}
+    homes: list[Element] = []
+    stack: list[tuple[Element, Element | None, Element | None]] = [(root, None, None)]
+    while stack:
+        element, marked, article = stack.pop()
+        if element.marks:
+            marked = element
+        if element.tag == "main":
+            homes.append(element)
+        elif element.tag == "article" and not article and not element.marks:
+            article = element
+        for child in element.children:
+            if isinstance(child, str):
+                size = len(child.strip())
+                texts[marked] = texts.get(marked, 0) + size
+                if article:
+                    articles[article] = articles.get(article, 0) + size
+            elif child.tag != "a" and (child.marks or not child.aside):
+                stack.append((child, marked, article))
+    if articles:
+        homes.append(max(articles, key=lambda a: articles[a]))
+    homes += [e for e, size in texts.items() if e and size > sum(texts.values()) / 2 and all(name - MARKS and not name & TALK for name in e.marks)]
+    for home in homes:
+        above: Element | None = home
+        while above:
+            if above.marks:
+                above.aside = False
+            above = above.parent
 
 
 def parse(html: str) -> Element:
     """The page as a tree; unclosed, misnested and cut-off markup is taken as browsers mostly do."""
     root = here = Element("", None, False)
-    at = 0
+    at, wrapped = 0, False
     while match := _TAG.search(html, at):
         if match.start() > at:
             here.children.append(html[at : match.start()])
@@ -94,12 +141,18 @@ def parse(html: str) -> Element:
             if open_.tag in ends:
                 here = open_.parent
             open_ = open_.parent
-        element = Element(tag, here, tag in ASIDE or tag not in ("html", "body", "article", "main") and bool(match[3]) and _marked(match[3]))
+        hidden, marks = _marks(match[3]) if match[3] and tag not in ASIDE and tag not in ("html", "body", "main") else (False, frozenset())
+        if tag == "article":
+            hidden = False
+        element = Element(tag, here, tag in ASIDE or hidden or bool(marks) and tag != "article", frozenset() if hidden else marks)
+        wrapped = wrapped or bool(element.marks)
         here.children.append(element)
         if tag not in VOID:
             here = element
     if at < len(html):
         here.children.append(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html[at:]))  # a tag cut off by the end
+    if wrapped:
+        _free_wrappers(root)
     return root
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import languages, leaks, licences, mixing, pages, repeats, set_join, token_files, toxicity, vectors
+from starforge.llm import languages, leaks, licences, mixing, packing, pages, repeats, set_join, token_files, toxicity, vectors
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
@@ -47,6 +47,13 @@ def documents_to_tokens(spark: SparkSession, root: str) -> DataFrame:
     return token_files_of(spark, read(spark, root, "documents"))
 
 
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lies in sequences of 1024 tokens."""
+    pieces = packing.token_pieces(read(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), 1024, 2)
+    digests = pieces.select("doc_id", F.col("piece").cast("int").alias("piece"), "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(digests, 1024)
+
+
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of 0.93 or more."""
     return vectors.near_vectors(read(spark, root, "embeddings"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .merge import rows_differ
@@ -113,3 +113,23 @@ def continue_history(dimension: DataFrame, polls: DataFrame, key: str, order_col
     untouched = dimension.join(touched, key, "left_anti")
     closed = dimension.filter(~F.col("is_current")).join(touched, key, "left_semi")
     return untouched.unionByName(closed).unionByName(replayed.select(*cols))
+
+
+def revise_current(dimension: DataFrame, values: DataFrame, day: dt.date, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Give current versions the tracked values that ``values`` (one row per key) has for them from ``day`` on.
+
+    A version whose values differ ends the day before, and a new one begins; one that began on ``day`` is overwritten.
+    Versions of other keys, closed ones and all other columns stay as they are.  It is one join and no window, so a
+    change that reaches every key costs no more than rewriting the dimension.
+    """
+    new = values.select(F.col(key), *[F.col(c).alias(f"_n_{c}") for c in tracked], F.lit(True).alias("_given"))
+    joined = dimension.join(new, key, "left")
+    differs = F.col("is_current") & F.col("_given").isNotNull() & rows_differ("", "_n_", tracked)
+
+    def version(**changed: Column) -> Column:
+        return F.struct(*[changed.get(c, F.col(c)).alias(c) for c in dimension.columns])
+    given = {c: F.col(f"_n_{c}") for c in tracked}
+    closed = version(effective_to=F.lit(day - dt.timedelta(days=1)), is_current=F.lit(False))
+    versions = (F.when(~differs, F.array(version())).when(F.col("effective_from") == F.lit(day), F.array(version(**given)))
+                .otherwise(F.array(closed, version(effective_from=F.lit(day), **given))))
+    return joined.select(F.explode(versions).alias("_v")).select("_v.*")

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from ..operators.keys import assign_surrogate_keys
 from ..operators.merge import upsert_tagged
 from ..operators.quality import union_all
-from ..operators.scd import continue_history, replay_history
+from ..operators.scd import continue_history, replay_history, revise_current
 from ..sources import capture
 from ..sources.schemas import LOADER_COLUMNS
 from ..sources.sinks import Warehouse
@@ -33,6 +34,7 @@ from . import retail, warehouse
 from .warehouse_jobs import open_ids
 
 STATE_DDL = "key string, value string"
+JOBS_AT_ONCE = 6
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 RUN_DDL = "run_id long, trigger_type string, status string, event_at timestamp, error_message string"
 
@@ -69,6 +71,11 @@ WATERMARKS = {
     "shop_users": "wm:users", "shop_orders": "wm:orders", "shop_payments": "wm:payments",
     "shop_shipments": "wm:shipment", "shop_returns": "wm:returns", "shop_reviews": "wm:product_reviews",
 }
+# Reference tables that are read again only if their rows changed.
+CHECKSUMS = {
+    "shop_categories": capture.category_checksum_fields, "shop_products": capture.product_checksum_fields,
+    "shop_product_tags": capture.product_tag_checksum_fields,
+}
 CAPPED = ("shop_orders", "shop_payments", "shop_shipments", "shop_returns", "shop_reviews")
 
 
@@ -92,6 +99,14 @@ class CycleResult:
     load_rejects: dict[str, int] = field(default_factory=dict)
 
 
+@dataclass
+class ReferenceChanges:
+    checksums: dict[str, str]     # of each reference table as it is now
+    moved: set[str]               # tables whose checksum differs from the saved one
+    products: DataFrame | None    # products that are new or changed; None if none is
+    tree_moved: bool              # whether categories changed since products were last loaded
+
+
 class Timer:
     def __init__(self):
         self.t0 = time.perf_counter()
@@ -103,10 +118,14 @@ class Timer:
 class Cycle:
     """One warehouse and its control tables, driven run by run."""
 
-    def __init__(self, spark: SparkSession, warehouse_path: str, sources_root: str):
+    def __init__(self, spark: SparkSession, warehouse_path: str, sources: str | dict[str, DataFrame]):
+        """``sources`` is the folder of the raw extracts, or the tables themselves; later runs may get others."""
         self.spark = spark
         self.wh = Warehouse(spark, warehouse_path)
-        self.sources_root = sources_root
+        self.sources = sources
+
+    def _read_sources(self) -> dict[str, DataFrame]:
+        return read_sources(self.spark, self.sources) if isinstance(self.sources, str) else dict(self.sources)
 
     # ------------------------------------------------------------------ control tables
     def runs(self) -> DataFrame | None:
@@ -146,11 +165,18 @@ class Cycle:
         return st.filter(F.col("run_id") == last).select("key", "value")
 
     def fingerprints(self) -> DataFrame | None:
-        fp = self.wh.log("fingerprints")
-        if fp is None:
-            return None
-        last = fp.agg(F.max("run_id").alias("m")).first()["m"]
-        return fp.filter(F.col("run_id") == last).select("product_id", "fp")
+        fp = self._last("fingerprints")
+        return None if fp is None else fp.select("product_id", "fp")
+
+    def checksums(self) -> dict[str, str]:
+        """Checksum of each reference table as the last successful run read it, none before the first one."""
+        sums = self._last("checksums")
+        return {} if sums is None else {r["table_name"]: r["checksum"] for r in sums.collect()}
+
+    def _last(self, log: str) -> DataFrame | None:
+        """What the latest run wrote to a log."""
+        rows = self.wh.log(log)
+        return None if rows is None else rows.filter(F.col("run_id") == rows.agg(F.max("run_id").alias("m")).first()["m"])
 
     def start(self, trigger: str) -> int:
         """Log a new run as Running, after marking unfinished ones Failed; returns its id."""
@@ -176,8 +202,8 @@ class Cycle:
     def capture_changes(self, o: CycleOptions) -> dict[str, DataFrame]:
         """The batch that a cycle would read now, by the saved state."""
         state = {r["key"]: r["value"] for r in self.state().collect()}
-        raw = read_sources(self.spark, self.sources_root)
-        return self._capture(raw, state, self.fingerprints(), self.wh.current_paths(), o)[0]
+        raw = self._read_sources()
+        return self._capture(raw, state, self._reference_changes(raw, o), self.wh.current_paths(), o)[0]
 
     # ------------------------------------------------------------------ the run
     def run(self, options: CycleOptions | None = None) -> CycleResult:
@@ -226,53 +252,61 @@ class Cycle:
     def _run(self, run_id: int, o: CycleOptions) -> CycleResult:
         metrics: list[tuple] = []
         state = {r["key"]: r["value"] for r in self.state().collect()} if o.use_state else {}
-        stored_fp = self.fingerprints() if o.use_state else None
         paths = self.wh.current_paths()
 
         # ---- extract: capture the batch and stage it as one snapshot
-        raw_all = read_sources(self.spark, self.sources_root)
-        batch, proposed, manifest = self._capture(raw_all, state, stored_fp, paths, o)
+        raw_all = self._read_sources()
+        reference = self._reference_changes(raw_all, o)
+        batch, proposed, manifest = self._capture(raw_all, state, reference, paths, o)
         raw, raw_rows = {}, {}
         if not state and o.cap is None:
             # Every source row is read: the immutable source files are the snapshot, so they are
-            # only counted (one job) instead of copied.
-            t = Timer()
-            counts = union_all([df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-                                for name, df in raw_all.items()]).collect()
-            per_table = t.seconds() / max(1, len(counts))
-            for r in counts:
-                raw[r["t"]], raw_rows[r["t"]] = raw_all[r["t"]], int(r["n"])
-                metrics.append(("Extract", r["t"], int(r["n"]), int(r["n"]), 0, per_table))
+            # only counted instead of copied.
+            for name, df in raw_all.items():
+                t = Timer()
+                raw[name], n = df, df.count()
+                raw_rows[name] = n
+                metrics.append(("Extract", name, n, n, 0, t.seconds()))
         else:
-            for name, df in batch.items():
+            def extract(name: str) -> None:
                 t = Timer()
-                raw[name], n = self._stage(df, run_id, f"raw/{name}")
+                raw[name], n = self._stage(batch[name], run_id, f"raw/{name}")
                 raw_rows[name] = n
                 metrics.append(("Extract", name, n, n, 0, t.seconds()))
+            side_by_side(extract, batch)
         self.wh.append(manifest.withColumn("run_id", F.lit(run_id)).withColumn("captured_at", F.current_timestamp()),
                        "manifest")
 
         # ---- transform: each dataset cleaned and staged once
         cleaned_lazy = retail.transform_all(self.spark, raw, o.run_date)
+        cleaned_lazy["geography"] = retail.clean_geography(raw["shop_orders"], keep_order=True)
         ins = input_sizes(raw, raw_rows, o.run_date)
         cleaned: dict[str, tuple[DataFrame, DataFrame]] = {}
         transform_rejects = []
-        for name in retail.DATASETS:
+
+        def clean(name: str) -> None:
             t = Timer()
             acc, rej, n_acc, n_rej = self._stage_outcome(*cleaned_lazy[name], run_id, f"clean/{name}")
             cleaned[name] = (acc, rej)
             if name != "inventory":  # stock is judged once for each snapshot date, by the load
                 transform_rejects.append(rej)
             metrics.append(("Transform", name, ins[name], n_acc, n_rej, t.seconds()))
+        side_by_side(clean, retail.DATASETS)
 
         # The first cycle of a day snapshots the stock of every product, later ones only of changed products.
         last_day = state.get("inv:date")
         stock = (raw["shop_products"] if last_day == o.run_date.isoformat() else raw_all["shop_products"],
                  [o.run_date] if last_day else o.inventory_dates)
 
+        # A changed category tree gives products new levels from today on, as far as their latest row is valid.
+        revised = None
+        if reference.tree_moved:
+            newest = raw["shop_products"].groupBy(F.col("id").alias("product_id")).agg(F.max("extracted_at").alias("extracted_at"))
+            revised = (o.run_date, cleaned["product"][0].join(newest, ["product_id", "extracted_at"], "left_semi"))
+
         # ---- load: dimensions, then facts; one commit for all
         result = CycleResult(run_id, "Running")
-        new_paths, load_rejects = self._load(run_id, cleaned, paths, stock, result, metrics)
+        new_paths, load_rejects = self._load(run_id, cleaned, paths, stock, revised, result, metrics)
         self.wh.commit(run_id, new_paths)
 
         # ---- logs, then state last
@@ -287,11 +321,23 @@ class Cycle:
             "seconds double, throughput double").withColumn("run_id", F.lit(run_id).cast("long"))
             .withColumn("logged_at", F.current_timestamp()), "metrics")
         if not o.stop_before_state:
-            self._save_state(run_id, state, proposed, raw_all, o)
+            self._save_state(run_id, state, proposed, raw_all, reference.checksums, o)
         return result
 
     # ------------------------------------------------------------------ extract
-    def _capture(self, raw: dict[str, DataFrame], state: dict[str, str], stored_fp, paths, o: CycleOptions):
+    def _reference_changes(self, raw: dict[str, DataFrame], o: CycleOptions) -> ReferenceChanges:
+        """What changed in the reference tables since the last successful run, by their saved checksums."""
+        found = union_all([capture.table_checksum(raw[t], fields()).select(F.lit(t).alias("t"), "checksum")
+                           for t, fields in CHECKSUMS.items()])
+        now = {r["t"]: r["checksum"] for r in found.collect()}
+        saved = self.checksums() if o.use_state else {}
+        moved = {t for t in now if now[t] != saved.get(t)}
+        products = None
+        if "shop_products" in moved:
+            products = capture.changed_since(latest_products(raw["shop_products"]), self.fingerprints() if saved else None)
+        return ReferenceChanges(now, moved, products, bool(saved) and "shop_categories" in moved)
+
+    def _capture(self, raw: dict[str, DataFrame], state: dict[str, str], reference: ReferenceChanges, paths, o: CycleOptions):
         """The batch of each source table, the proposed cursors and the manifest."""
         wm = {t: (int(state[k]) if k in state else None) for t, k in WATERMARKS.items()}
         manifest = capture.manifest({t: raw[t].select("id") for t in WATERMARKS}, wm)
@@ -320,11 +366,20 @@ class Cycle:
         cart, proposed["ts:cart_items"] = capture.extract_lookback(
             raw["shop_cart_items"], dt.datetime.fromisoformat(ts) if ts else None)
         batch["shop_cart_items"] = cart
-        changed = capture.changed_since(latest_products(raw["shop_products"]), stored_fp)
-        batch["shop_products"] = raw["shop_products"].join(changed.select(F.col("product_id").alias("id")), "id",
-                                                           "left_semi")
-        batch["shop_categories"] = raw["shop_categories"]
-        batch["shop_product_tags"] = raw["shop_product_tags"]
+        # Tag links and categories are needed by changed products, and if they changed themselves.
+        changed = reference.products
+        none = {t: self.spark.createDataFrame([], raw[t].schema) for t in CHECKSUMS}
+        some = reference.tree_moved or changed is not None and not changed.isEmpty()
+        products = none["shop_products"]
+        if changed is not None:
+            products = raw["shop_products"].join(changed.select(F.col("product_id").alias("id")), "id", "left_semi")
+        if reference.tree_moved:  # every product may have new levels: its latest row is judged again
+            rest = latest_products(raw["shop_products"])
+            products = products.unionByName(rest if changed is None else rest.join(
+                changed.select(F.col("product_id").alias("id")), "id", "left_anti"))
+        batch["shop_products"] = products
+        for t in ("shop_categories", "shop_product_tags"):
+            batch[t] = raw[t] if some or t in reference.moved else none[t]
         # Parents the batch refers to but does not hold are looked up by id.
         return self._with_parents(batch, raw), proposed, manifest
 
@@ -354,8 +409,12 @@ class Cycle:
         return out
 
     # ------------------------------------------------------------------ load
-    def _load(self, run_id, cleaned, paths, stock, result: CycleResult, metrics):
-        """Merge the cleaned batch into the warehouse; ``stock`` is the product feed and dates to snapshot."""
+    def _load(self, run_id, cleaned, paths, stock, revised, result: CycleResult, metrics):
+        """Merge the cleaned batch into the warehouse.
+
+        ``stock`` is the product feed and the dates to snapshot; ``revised`` is None, or a date and the products
+        whose values hold from then on though the feed has no new row of them.
+        """
         new_paths: dict[str, str] = {}
         load_rejects: list[DataFrame] = []
         old = {t: self.wh.read(t, paths) for t in WAREHOUSE_TABLES}
@@ -385,17 +444,18 @@ class Cycle:
         fixed.update(warehouse.label_dimensions(self.spark))
         sizes = {"dim_date": (warehouse.CALENDAR_LAST - warehouse.CALENDAR_FIRST).days + 1}
         sizes.update({t: len(v[2]) for t, v in warehouse.LABEL_DIMENSIONS.items()})
-        for table, members in fixed.items():
-            t = Timer()
-            prior = old[table]
-            if prior is not None and members.join(prior, TABLE_KEYS[table], "left_anti").isEmpty():
+
+        def load_fixed(table: str) -> None:
+            t, prior = Timer(), old[table]
+            if prior is not None and fixed[table].join(prior, TABLE_KEYS[table], "left_anti").isEmpty():
                 keep(table, sizes[table], t)
             else:
-                write(table, upsert_tagged(prior, members, TABLE_KEYS[table]), sizes[table], t)
+                write(table, upsert_tagged(prior, fixed[table], TABLE_KEYS[table]), sizes[table], t)
+        side_by_side(load_fixed, fixed)
 
         # type-1 dimensions with stable surrogate keys
-        for table, (dataset, key_col) in TYPE1.items():
-            t = Timer()
+        def load_type1(table: str) -> None:
+            t, (dataset, key_col) = Timer(), TYPE1[table]
             nk = TABLE_KEYS[table]
             members = cleaned[dataset][0]
             prior = old[table]
@@ -404,10 +464,11 @@ class Cycle:
                                           key_col).drop("is_new")
             batch = keyed.select(key_col, *members.columns)
             if table == "dim_geography" and prior is not None:
-                # An address keeps the spelling it was first loaded with.
-                batch = batch.join(prior, nk, "left_anti").unionByName(
-                    prior.select(*batch.columns).join(batch, nk, "left_semi"))
+                # The order with the lowest id spells an address, whichever cycle reads it.
+                known = prior.select(*nk, F.col("spelled_by").alias("_known"))
+                batch = batch.join(known, nk, "left").filter(F.col("_known").isNull() | (F.col("spelled_by") <= F.col("_known"))).drop("_known")
             write(table, upsert_tagged(prior, batch, nk), offered, t)
+        side_by_side(load_type1, TYPE1)
 
         # carriers: one member per name ignoring case and accents, insert-only
         t = Timer()
@@ -434,6 +495,8 @@ class Cycle:
         else:
             versions = continue_history(prior.drop("product_key"), polls, "product_id", "extracted_at",
                                         warehouse.PRODUCT_TRACKED)
+            if revised:
+                versions = revise_current(versions, revised[1], revised[0], "product_id", warehouse.PRODUCT_TRACKED)
         nk = TABLE_KEYS["dim_product"]
         keyed = assign_surrogate_keys(versions, None if prior is None else prior.select(*nk, "product_key"), nk,
                                       "product_key").drop("is_new")
@@ -471,7 +534,8 @@ class Cycle:
         products, dates = stock
         facts = warehouse.load_facts(cleaned, dims, products, dates)
         load_rejects.append(warehouse.inventory_snapshots(products, dates)[1])
-        for table in warehouse.FACT_TABLES:
+
+        def load_fact(table: str) -> None:
             t = Timer()
             rows, rejected, n_rows, n_rej = self._stage_outcome(*facts[table], run_id, f"fact/{table}")
             load_rejects.append(rejected)
@@ -479,6 +543,7 @@ class Cycle:
             metrics.append(("Load", table, n_rows + n_rej, sum(result.outcomes[table][:2]), n_rej, t.seconds()))
             result.offered[table] = n_rows + n_rej
             result.load_rejects[table] = n_rej
+        side_by_side(load_fact, warehouse.FACT_TABLES)
         return new_paths, load_rejects
 
     def _merge_fact_months(self, table: str, rows: DataFrame, paths, run_id: int, result: CycleResult,
@@ -519,25 +584,30 @@ class Cycle:
 
     # ------------------------------------------------------------------ state
     def _save_state(self, run_id: int, old: dict[str, str], proposed: dict[str, DataFrame],
-                    raw: dict[str, DataFrame], o: CycleOptions) -> None:
+                    raw: dict[str, DataFrame], checksums: dict[str, str], o: CycleOptions) -> None:
         values = dict(old)
         parts = [df.select(F.lit(key).alias("key"), F.col(df.columns[0]).cast("string").alias("value"))
                  for key, df in proposed.items()]
-        parts.append(capture.table_checksum(raw["shop_categories"], capture.category_checksum_fields())
-                     .select(F.lit("fp:categories").alias("key"), F.col("checksum").alias("value")))
-        parts.append(capture.table_checksum(raw["shop_products"], capture.product_checksum_fields())
-                     .select(F.lit("fp:products").alias("key"), F.col("checksum").alias("value")))
         for r in union_all(parts).collect():
             if r["value"] is not None:
                 values[r["key"]] = r["value"][:19] if r["key"].startswith("ts:") else r["value"]
-        values["inv:date"] = o.run_date.isoformat()
+        values |= {"fp:categories": checksums["shop_categories"], "fp:products": checksums["shop_products"], "inv:date": o.run_date.isoformat()}
         fps = capture.changed_since(latest_products(raw["shop_products"]), None)
         fps.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").partitionBy("run_id").parquet(
             f"{self.wh.path}/_fingerprints")
+        self.wh.append(self.spark.createDataFrame([(run_id, t, c) for t, c in sorted(checksums.items())],
+                                                  "run_id long, table_name string, checksum string").coalesce(1), "checksums")
         st = self.spark.createDataFrame(sorted(values.items()), STATE_DDL).withColumn("run_id", F.lit(run_id))
         self.wh.append(st.coalesce(1), "state")
 
 
+def side_by_side(work: Callable[[str], None], tables: Iterable[str]) -> None:
+    """Do the same work for several tables at once; each starts Spark jobs of its own.  The first error ends it."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        for _ in pool.map(work, tables):
+            pass
+
+
 def write_observed(df: DataFrame, path: str, partition_by: Sequence[str] = (), outcome_col: str | None = None,
                    kinds: Sequence[str] = ()) -> dict[str, int]:
     """Write ``df`` as Parquet and return its row count (and outcome or kind counts) from the same job."""

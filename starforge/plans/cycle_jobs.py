@@ -152,6 +152,26 @@ def run_history(spark: SparkSession, root: str) -> DataFrame:
     return cycle.history()
 
 
+def opened_versions(cycle: Cycle, day: dt.date) -> DataFrame:
+    """Product versions that began on ``day`` after another one, with the start of that one and their number of tags."""
+    paths = cycle.wh.current_paths()
+    versions = cycle.wh.read("dim_product", paths)
+    closed = versions.filter(F.col("effective_to") == F.lit(day - dt.timedelta(days=1))).select("product_id", F.col("effective_from").alias("closed_from"))
+    tags = cycle.wh.read("bridge_product_tag", paths).filter(F.col("version_from") == F.lit(day)).groupBy("product_id").agg(F.count("tag_id").alias("tags"))
+    return versions.filter(F.col("effective_from") == F.lit(day)).join(closed, "product_id").join(tags, "product_id", "left").select(
+        "product_id", "closed_from", "effective_from", "category_level1", "category_level2", "category_level3", F.coalesce("tags", F.lit(0)).alias("tags"))
+
+
+FACT_STATUSES = {"fact_sales": "order_status", "fact_payment": "payment_status", "fact_shipment": "shipment_status", "fact_return": "return_status"}
+
+
+def rows_by_status(cycle: Cycle) -> DataFrame:
+    """Rows per status in every fact that has one."""
+    paths = cycle.wh.current_paths()
+    return union_all([cycle.wh.read(t, paths).groupBy(F.col(c).alias("status")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("fact_table"), "status", "rows")
+                      for t, c in FACT_STATUSES.items()])
+
+
 def extract_changes(spark: SparkSession, root: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Rows that the cycle after a full load captures per source table, open records and parents included."""
     cycle = new_cycle(spark, root)

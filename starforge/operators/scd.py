@@ -11,8 +11,9 @@ Because the current version always ends up holding the tracked values of the
 latest poll, a poll changes something exactly when it differs from the poll
 before it.  So the result is computable set-wise: the first version carries
 the first poll's values, and every run date with a change opens one version
-holding the values of that date's last poll.  Only one window per entity is
-needed (the previous poll, then the next version start).
+holding the values of that date's last poll.  The polls of each day are
+scanned by themselves and hand their last values to the next day, so an entity
+with very many polls is spread over as many tasks as it has days.
 """
 
 from __future__ import annotations
@@ -56,25 +57,26 @@ def replay_history(polls: DataFrame, key: str, order_col: str, tracked: Sequence
             F.lit(True).alias("_seed"),
         )
         rows = seeds.unionByName(rows)
-    by_key = Window.partitionBy(key).orderBy(F.col("_seed").desc(), F.col("_ord").asc_nulls_first())
-    prev = [F.lag(c).over(by_key).alias(f"_p_{c}") for c in tracked]
-    sequenced = rows.select("*", F.row_number().over(by_key).alias("_rn"), *prev)
-    changed = (F.col("_rn") > 1) & rows_differ("", "_p_", tracked)
-    sequenced = sequenced.withColumn("_changed", changed)
-
-    first = sequenced.filter(F.col("_rn") == 1).select(
-        key, *values,
+    # One row per key and day: its first and last values, and whether they changed in between.
+    in_day = Window.partitionBy(key, "_seed", "_day").orderBy(F.col("_ord").asc_nulls_first())
+    prev = [F.lag(c).over(in_day).alias(f"_p_{c}") for c in tracked]
+    sequenced = rows.select("*", F.row_number().over(in_day).alias("_rn"), *prev)
+    moved = (F.col("_rn") > 1) & rows_differ("", "_p_", tracked)
+    days = sequenced.groupBy(key, "_seed", "_day").agg(
+        F.max(moved).alias("_moved"), F.min_by(F.struct(*values), "_rn").alias("_first"), F.max_by(F.struct(*values), "_rn").alias("_last"))
+    # Each day then starts from the last values of the day before it.
+    by_key = Window.partitionBy(key).orderBy(F.col("_seed").desc(), "_day")
+    days = days.withColumn("_before", F.lag("_last").over(by_key))
+    fresh = F.col("_before").isNull()
+    changed = F.col("_moved") | (~fresh & rows_differ("_first.", "_before.", tracked))
+
+    first = days.filter(fresh).select(
+        key, *[F.col("_first")[c].alias(c) for c in values],
         F.when(F.col("_seed"), F.col("_day")).otherwise(F.lit(EPOCH)).alias("effective_from"),
         F.lit(0).alias("_prio"),
     )
-    change_days = sequenced.filter(F.col("_changed")).select(key, "_day").distinct()
-    last_of_day = (
-        sequenced.filter(~F.col("_seed"))
-        .groupBy(key, "_day")
-        .agg(F.max_by(F.struct(*values), F.col("_ord")).alias("_v"))
-    )
-    opened = change_days.join(last_of_day, [key, "_day"]).select(
-        key, *[F.col("_v")[c].alias(c) for c in values], F.col("_day").alias("effective_from"), F.lit(1).alias("_prio")
+    opened = days.filter(changed).select(
+        key, *[F.col("_last")[c].alias(c) for c in values], F.col("_day").alias("effective_from"), F.lit(1).alias("_prio")
     )
     # A change on the day the current version opened overwrites that version.
     versions = (

@@ -134,14 +134,20 @@ def fingerprint(fields: Sequence[str] = FINGERPRINT_FIELDS) -> Column:
 
 
 def poll_changes(products: DataFrame, key: str = "id", poll_col: str = "extracted_at") -> DataFrame:
-    """Per (product, poll): 'new' for the first poll, 'changed' when the fingerprint moved, else 'same'."""
-    polls = products.select(key, poll_col, fingerprint().alias("_fp")).distinct()
-    w = Window.partitionBy(key).orderBy(poll_col)
-    prev = F.lag("_fp").over(w)
-    first = F.row_number().over(w) == 1
-    return polls.select(
+    """Per (product, poll): 'new' for the first poll, 'changed' when the fingerprint moved, else 'same'.
+
+    Polls are compared day by day; the first poll of a day gets the last fingerprint of the product's day before it
+    from a table with a row per product and day, so a product polled very often does not land in one task.
+    """
+    polls = products.select(key, poll_col, fingerprint().alias("_fp")).distinct().withColumn("_day", F.to_date(poll_col))
+    last = polls.groupBy(key, "_day").agg(F.max_by("_fp", poll_col).alias("_last"))
+    before = last.select(key, "_day", F.lag("_last").over(Window.partitionBy(key).orderBy("_day")).alias("_before"))
+    in_day = F.lag("_fp").over(Window.partitionBy(key, "_day").orderBy(poll_col))
+    compared = polls.withColumn("_prev", in_day).join(before, [key, "_day"])
+    prev = F.coalesce("_prev", "_before")
+    return compared.select(
         F.col(key).alias("product_id"), poll_col,
-        F.when(first, "new").when(prev != F.col("_fp"), "changed").otherwise("same").alias("change"))
+        F.when(prev.isNull(), "new").when(prev != F.col("_fp"), "changed").otherwise("same").alias("change"))
 
 
 def changed_since(products: DataFrame, stored: DataFrame | None, key: str = "id") -> DataFrame:

@@ -770,3 +770,37 @@ REFERENCE_SQL.update({
     "order_lifecycle": ORDER_LIFECYCLE, "seller_scorecard": SELLER_SCORECARD, "customer_cohorts": CUSTOMER_COHORTS,
     "coupon_performance": COUPON_PERFORMANCE,
 })
+
+BOUGHT_TOGETHER = f"""
+WITH b AS (SELECT DISTINCT order_id, product_id FROM ({LOAD_FACT_SALES})),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders, a.n AS orders_a, c.n AS orders_b,
+       orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (a.n::DOUBLE * c.n) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n c ON c.product_id = product_b
+"""
+
+PRICE_CHANGE_EFFECT = f"""
+WITH s AS (SELECT *, strptime(date_key::VARCHAR, '%Y%m%d')::DATE AS day FROM ({LOAD_FACT_SALES})),
+v AS (SELECT *, lag(current_price) OVER (PARTITION BY product_id ORDER BY effective_from) AS old_price FROM ({LOAD_SCD2})),
+c AS (SELECT product_id, effective_from AS changed_on, old_price, current_price AS new_price FROM v WHERE old_price <> current_price)
+SELECT c.*, coalesce(sum(quantity) FILTER (day < changed_on), 0) AS quantity_before,
+       coalesce(sum(subtotal - allocated_discount) FILTER (day < changed_on), 0) AS net_before,
+       coalesce(sum(quantity) FILTER (day >= changed_on), 0) AS quantity_after,
+       coalesce(sum(subtotal - allocated_discount) FILTER (day >= changed_on), 0) AS net_after
+FROM c LEFT JOIN s ON s.product_id = c.product_id AND day >= changed_on - 30 AND day < changed_on + 30 GROUP BY ALL
+"""
+
+STOCK_TURNOVER = f"""
+WITH i AS (SELECT product_id, make_date(date_key // 10000, date_key // 100 % 100, 1) AS month, arg_max(stock_quantity, date_key) AS stock
+           FROM ({LOAD_FACT_INVENTORY}) GROUP BY 1, 2),
+s AS (SELECT product_id, make_date(date_key // 10000, date_key // 100 % 100, 1) AS month, sum(quantity) AS sold FROM ({LOAD_FACT_SALES}) GROUP BY 1, 2),
+k AS (SELECT product_id, month FROM i UNION SELECT product_id, month FROM s)
+SELECT k.product_id, k.month, o.stock AS opening_stock, i.stock AS closing_stock, coalesce(sold, 0) AS sold,
+       CASE WHEN o.stock + i.stock > 0 THEN coalesce(sold, 0) / ((o.stock + i.stock) / 2.0) END AS turnover
+FROM k LEFT JOIN i USING (product_id, month) LEFT JOIN s USING (product_id, month)
+LEFT JOIN i o ON o.product_id = k.product_id AND o.month = k.month - INTERVAL 1 MONTH
+"""
+
+REFERENCE_SQL.update({"bought_together": BOUGHT_TOGETHER, "price_change_effect": PRICE_CHANGE_EFFECT, "stock_turnover": STOCK_TURNOVER})

@@ -8,6 +8,7 @@ holds the article; siblings with a fair share of points or prose of their own ar
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import takewhile
@@ -42,7 +43,12 @@ TALK = frozenset("comment comments commentlist disqus replies respond".split())
 #: After these words, a name says what an element has or lacks, not what it is.
 HAVING = frozenset("has no with without".split())
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: What a box within an article is called beside such a mark, as in "related-posts"; "related-work" is a part of the article.
+BOXES = frozenset(
+    "area articles bar block box boxes btn button buttons container content form group icon icons inner item items label link links list "
+    "module news outer panel post posts row section slot space stories text title top bottom unit wrap wrapper".split())
+
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>""", re.S)
 _NAMED = re.compile(r"""\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMAS = re.compile("[,،、,]")
@@ -52,17 +58,21 @@ Names = frozenset[frozenset[str]]  # each as its words
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "aside", "marks", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "children", "aside", "marks", "points", "chars", "linked", "size", "commas", "within")
 
     def __init__(self, tag: str, parent: Element | None, aside: bool, marks: Names = frozenset()):
         self.tag, self.parent, self.aside, self.marks = tag, parent, aside, marks
         self.children: list[Element | str] = []
         self.points = 0.0
-        self.chars = self.linked = 0
+        self.chars = self.linked = self.size = self.commas = 0
+        self.within = tag == "article" or parent is not None and parent.within  # whether it is part of an article element
+
 
+def _marks(attributes: str, tag: str, within: bool) -> tuple[bool, Names]:
+    """Whether the attributes hide an element, and their names that mark it as surrounding the article.
 
-def _marks(attributes: str) -> tuple[bool, Names]:
-    """Whether the attributes hide an element, and their names that mark it as surrounding the article."""
+    Within an article a name needs to be one of a box as a whole, and the id of anything but a div is a place to link to.
+    """
     marks: Names = frozenset()
     for name, value in _NAMED.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
@@ -71,6 +81,8 @@ def _marks(attributes: str) -> tuple[bool, Names]:
         if name in ("class", "id", "role"):
             for part in value.split():
                 words = [w.lower() for w in _WORD.findall(part)]
+                if within and not TALK.intersection(words) and (name == "id" and tag != "div" or not MARKS.union(BOXES).issuperset(words)):
+                    continue
                 if MARKS.intersection(takewhile(lambda w: w not in HAVING, words)):
                     marks |= {frozenset(words)}
     return False, marks
@@ -116,32 +128,53 @@ def _free_wrappers(root: Element) -> None:
 def parse(html: str) -> Element:
     """The page as a tree; unclosed, misnested and cut-off markup is taken as browsers mostly do."""
     root = here = Element("", None, False)
-    at, wrapped = 0, False
-    while match := _TAG.search(html, at):
+    at, wrapped, end_of_tags = 0, False, html.rfind(">") + 1
+    opened: Counter[str] = Counter()  # kinds of the open elements
+    endless: set[str] = set()  # kinds whose end tag does not come any more
+
+    def leave(element: Element) -> Element:
+        """Close all open elements up to this one."""
+        last = here
+        while last is not element:
+            opened[last.tag] -= 1
+            last = last.parent
+        opened[element.tag] -= 1
+        return element.parent
+
+    while match := _TAG.search(html, at, end_of_tags):
         if match.start() > at:
             here.children.append(html[at : match.start()])
         at = match.end()
         if not match[2]:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                at = len(html)
+                break
             continue
         tag = match[2].lower()
         if match[1]:
-            open_ = here
-            while open_.parent and open_.tag != tag:
-                open_ = open_.parent
-            if open_.parent:
-                here = open_.parent
+            if opened[tag] > 0:
+                open_ = here
+                while open_.tag != tag:
+                    open_ = open_.parent
+                here = leave(open_)
             continue
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            if tag in ("svg", "math") and match[3].endswith("/"):
+                continue  # it ends itself
+            end = None if tag in endless else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            if not end:
+                endless.add(tag)
             at = end.end() if end else len(html) if tag in ("script", "style") else at
             continue
         ends = CLOSES.get(tag, set()) | ({"p"} if tag not in INLINE else set())
-        open_ = here
-        while ends and open_.parent and open_.tag not in SCOPES:
-            if open_.tag in ends:
-                here = open_.parent
-            open_ = open_.parent
-        hidden, marks = _marks(match[3]) if match[3] and tag not in ASIDE and tag not in ("html", "body", "main") else (False, frozenset())
+        if any(opened[kind] > 0 for kind in ends):
+            open_, last = here, None
+            while open_.parent and open_.tag not in SCOPES:
+                if open_.tag in ends:
+                    last = open_
+                open_ = open_.parent
+            here = leave(last) if last else here
+        hidden, marks = _marks(match[3], tag, here.within) if match[3] and tag not in ASIDE and tag not in ("html", "body", "main") else (False, frozenset())
         if tag == "article":
             hidden = False
         element = Element(tag, here, tag in ASIDE or hidden or bool(marks) and tag != "article", frozenset() if hidden else marks)
@@ -149,6 +182,7 @@ def parse(html: str) -> Element:
         here.children.append(element)
         if tag not in VOID:
             here = element
+            opened[tag] += 1
     if at < len(html):
         here.children.append(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html[at:]))  # a tag cut off by the end
     if wrapped:
@@ -165,17 +199,20 @@ def _score(root: Element) -> list[Element]:
             elements.append(element)
             stack += [c for c in element.children if isinstance(c, Element)]
     for element in reversed(elements):
-        own = "".join(c for c in element.children if isinstance(c, str)).strip()
-        element.chars += len(own)
+        own = "".join(c for c in element.children if isinstance(c, str))
+        element.chars += len(own.strip())
+        element.size += len(own)
+        element.commas += len(_COMMAS.findall(own))
         if element.tag == "a":
             element.linked = element.chars
         if element.parent:
             element.parent.chars += element.chars
             element.parent.linked += element.linked
+            element.parent.size += element.size
+            element.parent.commas += element.commas
     for element in elements:
         if element.tag in ("p", "pre", "blockquote", "td", "li") or element.tag in ("div", "section", "article", "main") and any(isinstance(c, str) and c.strip() for c in element.children):
-            text = "".join(_lines(element, False))
-            points = (1 + len(_COMMAS.findall(text)) + min(3.0, len(text) / 100)) * (len(text) > 0)
+            points = (1 + element.commas + min(3.0, element.size / 100)) * (element.size > 0)
             above = element.parent if element.tag in ("p", "pre", "blockquote", "td", "li") else element
             for share in (1, 2, 3):
                 if above is None:
@@ -187,7 +224,7 @@ def _score(root: Element) -> list[Element]:
     return elements
 
 
-def _lines(element: Element, breaks: bool = True) -> list[str]:
+def _lines(element: Element) -> list[str]:
     """Text pieces below an element without asides; a line feed stands where a block starts or ends."""
     out: list[str] = []
     stack: list[Element | str] = [element]
@@ -196,13 +233,28 @@ def _lines(element: Element, breaks: bool = True) -> list[str]:
         if isinstance(item, str):
             out.append(item)
         elif not item.aside:
-            edge = "" if not breaks else " " if item.tag in ("br", "td", "th") else "" if item.tag in INLINE else "\0"
+            edge = " " if item.tag in ("br", "td", "th") else "" if item.tag in INLINE else "\0"
             out.append(edge)
             stack.append(edge)
             stack += reversed(item.children)
     return out
 
 
+def _belongs(element: Element, best: Element) -> bool:
+    """Whether what stands beside the best element is part of the article: prose or a heading, however short, but no links."""
+    if element is best or element.points >= max(10, best.points / 5):
+        return True
+    if not element.chars or element.linked >= element.chars / 4:
+        return False
+    stack = [element]
+    while stack:
+        item = stack.pop()
+        if item.tag in ("p", "h1", "h2", "h3", "blockquote", "pre"):
+            return True
+        stack += [c for c in item.children if isinstance(c, Element) and not c.aside]
+    return False
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one on each line; empty for null, empty and markup without text."""
     if not html:
@@ -219,8 +271,7 @@ def main_text(html: str | None) -> str:
     else:
         chosen = [best]
         if best.parent and best.tag != "body":
-            chosen = [s for s in best.parent.children if isinstance(s, Element) and not s.aside and (
-                s is best or s.points >= max(10, best.points / 5) or s.tag in ("p", "h1", "h2", "h3") and s.chars and s.linked < s.chars / 4)]
+            chosen = [s for s in best.parent.children if isinstance(s, Element) and not s.aside and _belongs(s, best)]
     blocks = "\0".join("".join(_lines(e)) for e in chosen).split("\0")
     return "\n".join(filter(None, (" ".join(unescape(b).split()) for b in blocks)))
 
@@ -229,7 +280,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of each page.
 
     pages needs ``page_id``, ``url`` and ``html``; other columns are ignored.  Returns one row for each input row:
-    page_id, url, text (empty where there is none) and n_chars (its code points).
+    page_id, url, text (empty where there is none) and n_chars (its code points).  Repeated rows are judged each by
+    itself, and of equally good containers the first one holds the article.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

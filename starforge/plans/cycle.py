@@ -153,7 +153,7 @@ class Cycle:
         """Runs left Running (stopped before finishing) are marked Failed."""
         stale = [r["run_id"] for r in self.run_status().filter(F.col("status") == "Running").collect()]
         for rid in stale:
-            self._event(rid, "recovery", "Failed", "run did not finish")
+            self._event(rid, "recovery", "Failed", "stopped without a result")
         return stale
 
     def state(self) -> DataFrame:

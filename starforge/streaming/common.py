@@ -9,7 +9,6 @@ checkpoint records which input files each batch consumed.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +37,11 @@ def run_stream(spark: SparkSession, source_path: str, table: str, wh: Warehouse,
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    local = source_path.replace("file:", "", 1)
-    if os.path.isfile(local):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isFile():
         # A single-file table: watch its folder, restricted to that file name.
-        folder, name = os.path.split(local)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
+        stream = reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     else:
         stream = reader.parquet(source_path)
 

@@ -188,3 +188,11 @@ def test_nulls_oldest_ordering(spark):
     df = spark.createDataFrame([(1, None, "a"), (1, ts(1), "b"), (2, None, "c")], "k long, t timestamp_ntz, s string")
     got = {r["k"]: r["s"] for r in latest_per_key(df, ["k"], nulls_oldest("t")).collect()}
     assert got == {1: "b", 2: "c"}
+
+
+def test_keys_of_a_dimension_are_not_sent_to_every_task(spark):
+    members = spark.range(10).select(F.col("id").alias("user_id"))
+    known = spark.range(6).select(F.col("id").alias("user_id"), (F.col("id") + 1).alias("customer_key"))
+    keyed = assign_surrogate_keys(members, known, ["user_id"], "customer_key")
+    assert "BroadcastHashJoin [user_id" not in keyed._jdf.queryExecution().toString()
+    assert sorted(tuple(r) for r in keyed.collect()) == [(i, i + 1, i >= 6) for i in range(10)]

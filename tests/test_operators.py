@@ -88,6 +88,13 @@ def test_allocation_matches_exact_arithmetic(spark):
     assert got == expected
 
 
+def test_allocation_reads_its_lines_once(spark, tmp_path):
+    spark.createDataFrame([(1, 1, Decimal("5.00"))], "order_item_id long, order_id long, subtotal decimal(12,2)").write.parquet(f"{tmp_path}/lines")
+    disc = spark.createDataFrame([(1, Decimal("1.00"))], "order_id long, discount decimal(14,2)")
+    out = allocate_discount(spark.read.parquet(f"{tmp_path}/lines"), disc)
+    assert out._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_hierarchy_paths_cycles_and_depth(spark):
     rows = [(1, None, "A"), (2, 1, " b  B "), (3, 2, "C"), (4, 3, "D"), (10, 11, "X"), (11, 10, "Y"),
             (20, 20, "Self"), (30, 99, "Orphan")]

@@ -24,7 +24,7 @@ from starforge.llm.shingles import LOWER, word_places
 from starforge.llm.tables import RunTables
 
 BLOCK_TOKENS = 1 << 18
-CACHED_WORDS = 2_000_000  # words whose ids a worker process remembers
+CACHED_WORDS = 400_000  # words whose ids a worker process remembers, some 60 MB; common ones soon come again
 BLOCKS = "part int, start long, doc_ids array<long>, sizes array<long>, offsets array<long>, bits binary"
 
 #: Kinds of bytes in a word: 1 letter, 2 digit, 3 other sign; 0 is white space, an apostrophe or part of a longer character.

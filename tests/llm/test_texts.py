@@ -46,6 +46,13 @@ def test_token_files(spark):
     assert token_files.read_tokens(spark, token_files.write_tokens(empty, path)).count() == 0
 
 
+def test_word_ids_remember_few_words():
+    words = token_files.WordIds(jobs.tokenizer_file())
+    for start in range(0, 900_000, 100_000):
+        words.encode(*text_bytes(pa.array([" ".join(np.base_repr(i, 36) + "q" for i in range(start, start + 100_000)).translate(str.maketrans("0123456789", "abcdefghij"))])))
+    assert 0 < len(words.number) <= 500_000
+
+
 @pytest.mark.parametrize(("html", "text"), [
     (None, ""), ("", ""), ("<p>Tom &amp; Ann,\n  here", "Tom & Ann, here"),
     ("<nav>Menu</nav><article><header>By me</header><h1>Head</h1><p><b>One, two.<br><p>Three</p><aside>Ad</aside><div class='comments'><p>Nice, so nice</p></div></article><footer>End</footer>", "Head\nOne, two.\nThree"),

@@ -18,7 +18,6 @@ from starforge.llm.hashing import PASS_BYTES, mix, text_bytes
 from starforge.llm.tables import RunTables
 
 MAX_GRAMS = 2_000_000  # n-grams that a set of models keeps, those with most of their language; rarer ones are left to smoothing
-CALIBRATION_TEXTS = 20_000  # labelled texts, about, that set the limits for rejection
 TOP_BITS = 20
 UNSEEN = 1e-5  # chance of a character that no text of a language has
 
@@ -178,53 +177,53 @@ class LanguageModels:
             [pa.array(langs, pa.string()), pa.array(np.concatenate([*scores, np.zeros(0)])), pa.array(np.concatenate([*rejected, np.zeros(0, dtype=bool)]))],
             ["lang", "score", "rejected"])
 
-    def calibrate(self, langs: np.ndarray, own: np.ndarray, size: np.ndarray) -> None:
-        """Set each language's limits from the cross-entropies of texts known to be in it.
+    def calibrate(self, measured: DataFrame) -> None:
+        """Set each language's limits from ``measured`` (lang, own, size): cross-entropies of texts in their own language.
 
         The variance of a text's cross-entropy is a part that stays and one that falls with its length.
         """
-        for k, lang in enumerate(self.langs):
-            chosen = (langs == lang) & (size > 0)
-            if chosen.sum() < 2:
-                continue
-            e, n = own[chosen], size[chosen]
-            self.usual[k] = np.median(e)
-            off = np.minimum((e - self.usual[k]) ** 2, 4.0)
-            long = n >= np.median(n)
-            stays = off[long].mean()
-            self.spread[k] = stays + 1e-3, max(0.0, ((off - stays) * n).mean()) + 1.0
+        middle = measured.groupBy("lang").agg(F.percentile_approx("own", 0.5).alias("usual"), F.percentile_approx("size", 0.5).alias("middle"))
+        off = F.least(F.pow(F.col("own") - F.col("usual"), F.lit(2)), F.lit(4.0))
+        limits = measured.join(F.broadcast(middle), "lang").groupBy("lang", "usual").agg(  # a row for each language
+            F.count("own").alias("texts"), F.avg(F.when(F.col("size") >= F.col("middle"), off)).alias("stays"),
+            F.avg(off * F.col("size")).alias("whole"), F.avg("size").alias("size"))
+        for r in limits.collect():
+            if r["texts"] > 1:
+                k = self.langs.index(r["lang"])
+                self.usual[k] = r["usual"]
+                self.spread[k] = r["stays"] + 1e-3, max(0.0, r["whole"] - r["stays"] * r["size"]) + 1.0
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModels:
     """Learn from the texts of ``labelled`` (text, lang); rows without text or language are left out.
 
-    All texts are counted; the models hold at most MAX_GRAMS n-grams, so they fit a broadcast.  Beyond that each language
-    loses its own rarest ones.  With nothing to learn from, every text is ``und`` and none is rejected.
+    All texts are counted, and all set the limits for rejection; the models hold at most MAX_GRAMS n-grams.  With nothing to learn from, every text is ``und`` and none is rejected.
     """
-    tables = RunTables(labelled.sparkSession, "languages")
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     counted = rows.mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    counted = tables.keep(counted)
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    found = counted.join(totals, "lang").orderBy(F.desc(F.col("n") / F.col("total")), "lang", "code").limit(MAX_GRAMS).select("lang", "code", "n").toPandas()
-    tables.drop(counted)
-    if not len(found):
+    found = counted.join(totals, "lang").orderBy(F.desc(F.col("n") / F.col("total")), "lang", "code").limit(MAX_GRAMS).select("lang", "code", "n").toArrow().combine_chunks()
+    if not found.num_rows:
         return LanguageModels({})
-    counts = {lang: (own["code"].to_numpy().view(np.uint64), own["n"].to_numpy()) for lang, own in found.groupby("lang")}
-    models = LanguageModels(counts)
+    codes, n = found["code"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    names = found["lang"].combine_chunks().dictionary_encode()
+    which = names.indices.to_numpy()
+    models = LanguageModels({lang: (codes[which == k], n[which == k]) for k, lang in enumerate(names.dictionary.to_pylist())})
 
     def measure(batches: Batches) -> Batches:
+        known = {lang: k for k, lang in enumerate(models.langs)}
         for batch in batches:
-            known = {lang: k for k, lang in enumerate(models.langs)}
             langs = batch.column("lang").to_pylist()
             for begin, end, data, offsets in _slices(batch.column("text")):
                 entropy, size, _ = models.entropies(data, offsets)
-                own = [entropy[i, known[lang]] if lang in known else np.nan for i, lang in enumerate(langs[begin:end])]
-                yield pa.RecordBatch.from_arrays([pa.array(langs[begin:end]), pa.array(own, pa.float64()), pa.array(size)], ["lang", "own", "size"])
+                filled = np.flatnonzero(size)  # their languages have n-grams, so all are known
+                own = [langs[begin + i] for i in filled.tolist()]
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array(entropy[filled, [known[lang] for lang in own]], pa.float64()), pa.array(size[filled])], ["lang", "own", "size"])
 
-    share = min(1.0, CALIBRATION_TEXTS / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).mapInArrow(measure, "lang string, own double, size long").toPandas()
-    models.calibrate(sample["lang"].to_numpy(), sample["own"].to_numpy(), sample["size"].to_numpy())
+    tables = RunTables(labelled.sparkSession, "languages")
+    measured = tables.keep(rows.mapInArrow(measure, "lang string, own double, size long"))
+    models.calibrate(measured)
+    tables.drop(measured)
     return models
 
 

@@ -143,6 +143,18 @@ def test_languages_on_held_out_texts(spark):
     assert all(r["l"]["lang"] == "und" and r["l"]["rejected"] for r in odd)
 
 
+def test_all_texts_set_the_limits_of_a_language(spark):
+    # Made up for the test: 30,000 usual texts and a few with other words, each of which counts.
+    rows = spark.range(30_000).select(F.concat(F.lit("some usual words "), F.col("id").cast("string")).alias("text"), F.lit("xx").alias("lang"))
+    seen, calibrate = [], languages.LanguageModels.calibrate
+    try:
+        languages.LanguageModels.calibrate = lambda self, measured: (seen.append(measured.count()), calibrate(self, measured))
+        models = languages.learn_languages(rows)
+    finally:
+        languages.LanguageModels.calibrate = calibrate
+    assert seen == [30_000] and 0 < models.usual[0] < 1 and np.isfinite(models.spread).all()
+
+
 def test_languages_without_labels(spark):
     docs = spark.createDataFrame([(1, "A text.", None), (2, None, "en"), (3, "12", "en")], "doc_id long, text string, lang string")
     for some in (docs, docs.limit(0)):

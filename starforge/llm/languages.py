@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from starforge.llm.hashing import PASS_BYTES, mix, text_bytes
 from starforge.llm.tables import RunTables
 
-MAX_GRAMS = 2_000_000  # n-grams that a set of models keeps, those with most of their language; rarer ones are left to smoothing
 TOP_BITS = 20
 UNSEEN = 1e-5  # chance of a character that no text of a language has
 
@@ -197,12 +196,12 @@ class LanguageModels:
 def learn_languages(labelled: DataFrame) -> LanguageModels:
     """Learn from the texts of ``labelled`` (text, lang); rows without text or language are left out.
 
-    All texts are counted, and all set the limits for rejection; the models hold at most MAX_GRAMS n-grams.  With nothing to learn from, every text is ``und`` and none is rejected.
+    The models hold every n-gram of these texts, so they grow with the number of different ones and must fit a worker.  All
+    texts also set the limits for rejection.  With nothing to learn from, every text is ``und`` and none is rejected.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     counted = rows.mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    found = counted.join(totals, "lang").orderBy(F.desc(F.col("n") / F.col("total")), "lang", "code").limit(MAX_GRAMS).select("lang", "code", "n").toArrow().combine_chunks()
+    found = counted.toArrow().combine_chunks()
     if not found.num_rows:
         return LanguageModels({})
     codes, n = found["code"].to_numpy().view(np.uint64), found["n"].to_numpy()

@@ -143,6 +143,13 @@ def test_languages_on_held_out_texts(spark):
     assert all(r["l"]["lang"] == "und" and r["l"]["rejected"] for r in odd)
 
 
+def test_languages_keep_every_n_gram(spark):
+    # Made up for the test: random characters, of which nearly every four in a row are new.
+    text = "".join(map(chr, np.random.default_rng(3).integers(0x4E00, 0x9FA5, 2_100_000)))
+    models = languages.learn_languages(spark.createDataFrame([(text, "xx"), ("plain words", "yy")], "text string, lang string"))
+    assert len(models.hashes) > 2_090_000
+
+
 def test_all_texts_set_the_limits_of_a_language(spark):
     # Made up for the test: 30,000 usual texts and a few with other words, each of which counts.
     rows = spark.range(30_000).select(F.concat(F.lit("some usual words "), F.col("id").cast("string")).alias("text"), F.lit("xx").alias("lang"))

@@ -8,8 +8,8 @@ their group leave after each pass:
    stands for a run of suffixes, some 75 on average;
 2. by all bytes of the run.  Equal runs hold equal suffixes throughout;
 3. by the suffixes themselves, in runs that share their anchor with a different run: these are the edges of
-   repeated passages.  Runs of a frequent anchor are dealt out in groups of bounded size.  What a group can't settle
-   itself, suffixes further out than the repeats found in it, is looked up among those of the other groups.
+   repeated passages.  If an anchor has more runs than one task should compare, they are cut into parts whose
+   suffixes have more bytes in common than the anchor, and the parts go through passes 1 and 2 again.
 
 A group that is left has the same bytes through the whole depth, so its members are exactly the repeats.
 """
@@ -17,17 +17,19 @@ A group that is left has the same bytes through the whole depth, so its members
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.hashing import mix, passes, prefix_hashes, stretch_hashes, text_bytes
+from starforge.llm.hashing import passes, prefix_hashes, stretch_hashes, text_bytes
 from starforge.llm.tables import RunTables
 
 ANCHOR_BYTES = 50
-GROUP_ROWS = 1024  # runs of one anchor, about, that are compared at a time
+GROUP_ROWS = 1024  # different runs of one anchor that are compared at a time; more are cut into parts first
+CUT = 4  # a run is cut into about so many parts at a time
 _PLACE_BITS = np.uint64(32)
 
 
@@ -41,6 +43,16 @@ def _lowest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
 
 
+def _anchors(prefix: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place of the anchor of every window of ``length`` bytes, and the hashes of all pieces of ANCHOR_BYTES."""
+    anchor = min(ANCHOR_BYTES, length)
+    at = np.arange(len(prefix) - anchor)
+    pieces = stretch_hashes(prefix, at, at + anchor)
+    # The place in the low bits makes the leftmost of equal pieces the lowest.
+    chosen = _lowest_in_window((pieces >> _PLACE_BITS << _PLACE_BITS) | at.astype(np.uint64), length - anchor + 1)
+    return (chosen & np.uint64(2**32 - 1)).astype(np.int64), pieces
+
+
 def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Cut all windows of ``length`` bytes into runs that hold the same anchor.
 
@@ -48,15 +60,10 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     anchors at equal places.  Returns text number, first window, last window, anchor hash, hash of all bytes.
     """
     empty = np.zeros(0, dtype=np.int64)
-    anchor = min(ANCHOR_BYTES, length)
     if len(data) < length:
         return empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
     prefix = prefix_hashes(data)
-    at = np.arange(len(data) - anchor + 1)
-    pieces = stretch_hashes(prefix, at, at + anchor)
-    # The place in the low bits makes the leftmost of equal pieces the lowest.
-    chosen = _lowest_in_window((pieces >> _PLACE_BITS << _PLACE_BITS) | at.astype(np.uint64), length - anchor + 1)
-    chosen = (chosen & np.uint64(2**32 - 1)).astype(np.int64)
+    chosen, pieces = _anchors(prefix, length)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(chosen)]
     fits = np.arange(len(chosen)) + length <= offsets[text + 1]
     start = np.flatnonzero(fits)
@@ -84,72 +91,80 @@ def _runs(length: int) -> Callable[[Batches], Batches]:
     return runs
 
 
+_PIECE = "text_key long, first long, anchor long, whole long, n long, piece binary"
+
+
 def _pieces(length: int) -> Callable[[Batches], Batches]:
     """The bytes of the runs that a text stands for."""
     def pieces(batches: Batches) -> Batches:
         for batch, data, offsets in passes(batches, "text"):
-            out: dict[str, list] = {c: [] for c in ("anchor", "whole", "n", "kinds", "piece")}
-            for runs, begin in zip(batch.column("runs").to_pylist(), offsets[:-1].tolist(), strict=True):
+            out: dict[str, list] = {c: [] for c in ("text_key", "first", "anchor", "whole", "n", "piece", "kinds")}
+            for key, runs, begin in zip(batch.column("text_key").to_pylist(), batch.column("runs").to_pylist(), offsets[:-1].tolist(), strict=True):
                 for run in runs:
-                    for c in ("anchor", "whole", "n", "kinds"):
+                    out["text_key"].append(key)
+                    for c in ("first", "anchor", "whole", "n", "kinds"):
                         out[c].append(run[c])
                     out["piece"].append(data[begin + run["first"] : begin + run["last"] + length].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(out[c], pa.int64()) for c in ("anchor", "whole", "n", "kinds")] + [pa.array(out["piece"], pa.binary())], list(out))
+            yield pa.RecordBatch.from_arrays([pa.array(v, pa.binary() if c == "piece" else pa.int64()) for c, v in out.items()], list(out))
     return pieces
 
 
-def _suffixes(table: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, place in the row's piece and hash of every suffix; suffixes of different anchors differ."""
-    data, offsets = text_bytes(table.column("piece").combine_chunks() if isinstance(table, pa.Table) else table.column("piece"))
-    count = np.diff(offsets) - length + 1
-    row = np.repeat(np.arange(len(count)), count)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    start = offsets[row] + place
-    hashes = stretch_hashes(prefix_hashes(data), start, start + length)
-    return row, place, mix(hashes + table.column("anchor").to_numpy().view(np.uint64)[row])
+def _parts(length: int, width: int) -> Callable[[Batches], Batches]:
+    """Cut runs where the distance from a suffix to its anchor is a multiple of ``width``.
 
+    Equal suffixes have equal distances, so they come into parts of the same distances.  The bytes that all suffixes of
+    such distances have in common, length - width + 1 of them, are the part's anchor.
+    """
+    def parts(batches: Batches) -> Batches:
+        for batch, data, offsets in passes(batches, "piece"):
+            prefix = prefix_hashes(data)
+            start, last = offsets[:-1], offsets[1:] - length
+            anchor = _anchors(prefix, length)[0][start]
+            nearest = (anchor - last) // width
+            count = (anchor - start) // width - nearest + 1
+            row = np.repeat(np.arange(len(count)), count)
+            near = (nearest[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * width
+            from_, to = anchor[row] - near - width + 1, anchor[row] - near
+            common = stretch_hashes(prefix, to, from_ + length)
+            first, end = np.maximum(from_, start[row]), np.minimum(to, last[row]) + length
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("text_key").take(pa.array(row)), pa.array(batch.column("first").to_numpy()[row] + first - start[row]),
+                 pa.array(common.view(np.int64)), pa.array(stretch_hashes(prefix, first, end).view(np.int64)), batch.column("n").take(pa.array(row)),
+                 pa.array([data[a:b].tobytes() for a, b in zip(first.tolist(), end.tolist(), strict=True)], pa.binary())],
+                ["text_key", "first", "anchor", "whole", "n", "piece"])
+    return parts
 
-def _compare(length: int) -> Callable[[Batches], Batches]:
-    """In rows sorted by anchor and group: the first and last suffix of each lone run that occurs in another run too.
 
-    These rows have no ``suffix``.  Where an anchor has several groups, there is also one row for each different suffix of
-    a group.  It names its run only if another group may still show that the suffix is a repeat and that matters.
-    """
+def _compare(length: int) -> Callable[[Batches], Batches]:
+    """In rows sorted by anchor: the bytes from the first to the last suffix of each lone run that occurs in another run too."""
     def found(table: pa.Table) -> pa.RecordBatch:
-        row, place, hashes = _suffixes(table, length)
-        different, one, at, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-        lone = table.column("n").to_numpy() == 1
-        again = np.flatnonzero((count[at] > 1) & lone[row])
-        low, high = np.full(len(lone), length), np.full(len(lone), -1)
+        data, offsets = text_bytes(table.column("piece").combine_chunks())
+        count = np.diff(offsets) - length + 1
+        row = np.repeat(np.arange(len(count)), count)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        start = offsets[row] + place
+        _, at, times = np.unique(stretch_hashes(prefix_hashes(data), start, start + length), return_inverse=True, return_counts=True)
+        again = np.flatnonzero((times[at] > 1) & (table.column("n").to_numpy() == 1)[row])
+        low, high = np.full(len(count), length), np.full(len(count), -1)
         np.minimum.at(low, row[again], place[again])
         np.maximum.at(high, row[again], place[again])
-        rows, whole = np.flatnonzero(high >= 0), table.column("whole").to_numpy()
-        if table.column("groups")[0].as_py() == 1:
-            different, one = different[:0], one[:0]
-        own, spot = row[one], place[one]
         # All repeats in a run hold its anchor, so those between the first and the last one add no bytes.
-        matters = lone[own] & ((spot < low[own]) | (spot > high[own]))
-        suffix = np.concatenate((np.zeros(len(rows), dtype=np.int64), different.view(np.int64)))
+        rows = np.flatnonzero(high >= 0)
+        first = table.column("first").to_numpy()[rows]
         return pa.RecordBatch.from_arrays(
-            [pa.array(suffix, mask=np.arange(len(suffix)) < len(rows)),
-             pa.array(np.concatenate((whole[rows], whole[own])), mask=np.concatenate((np.zeros(len(rows), dtype=bool), ~matters))),
-             pa.array(np.concatenate((low[rows], spot))), pa.array(np.concatenate((high[rows], spot)))],
-            ["suffix", "whole", "low", "high"])
+            [pa.array(table.column("text_key").to_numpy()[rows]), pa.array(first + low[rows]), pa.array(first + high[rows] + length)], ["text_key", "low", "high"])
 
     def compare(batches: Batches) -> Batches:
         held: pa.Table | None = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([held, table]) if held is not None else table
-            anchor, grp, groups = (table.column(c).to_numpy() for c in ("anchor", "grp", "groups"))
-            cuts = np.flatnonzero((anchor[1:] != anchor[:-1]) | (grp[1:] != grp[:-1])) + 1
-            # Suffixes of different anchors differ, so only groups of an anchor with several need a comparison of their own.
-            alone = (groups[cuts] > 1) | (groups[cuts - 1] > 1)
-            begin = 0
-            for cut in [*cuts[:-1][alone[:-1]].tolist(), *cuts[-1:].tolist()]:
-                yield found(table.slice(begin, cut - begin))
-                begin = cut
-            held = table.slice(begin)
+            anchor = table.column("anchor").to_numpy()
+            cuts = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+            cut = int(cuts[-1]) if len(cuts) else 0
+            if cut:
+                yield found(table.slice(0, cut))
+            held = table.slice(cut)
         if held is not None and held.num_rows:
             yield found(held)
     return compare
@@ -182,6 +197,14 @@ def _cut(batches: Batches) -> Batches:
             ["doc_id", "n_bytes", "spans", "kept"])
 
 
+def _widths(length: int) -> list[int]:
+    """How many distances from suffix to anchor a part covers, pass by pass; parts of one distance hold one suffix."""
+    widths = [1]
+    while widths[-1] * CUT < length - min(ANCHOR_BYTES, length) + 1:
+        widths.append(widths[-1] * CUT)
+    return widths[::-1]
+
+
 def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """Take out of each text every byte that a string of ``length`` bytes covers which also starts anywhere else.
 
@@ -203,20 +226,26 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     to_compare = kinds.join(mixed, "anchor").groupBy("text_key").agg(F.collect_list(F.struct("anchor", "whole", "n", "kinds", "first", "last")).alias("runs"))
     one_text = keyed.select("text_key", "text").join(to_compare, "text_key").dropDuplicates(["text_key"])
-    pieces = tables.keep(one_text.mapInArrow(_pieces(length), "anchor long, whole long, n long, kinds long, piece binary"))
-    groups = F.ceil(F.col("kinds") / GROUP_ROWS)
-    dealt = pieces.withColumn("groups", groups).withColumn("grp", F.pmod(F.xxhash64("whole"), F.col("groups"))).drop("kinds")
-    dealt = dealt.repartition("anchor", "grp").sortWithinPartitions("anchor", "grp")
-    compared = tables.keep(dealt.mapInArrow(_compare(length), "suffix long, whole long, low long, high long"))
-    suffixes = compared.where("suffix is not null")
-    twice = suffixes.groupBy("suffix").agg(F.count("*").alias("groups")).where("groups > 1").select("suffix")
-    further = suffixes.where("whole is not null").join(twice, "suffix", "left_semi").select("whole", "low", "high")
-    edges = compared.where("suffix is null").select("whole", "low", "high").union(further)
-    edges = edges.groupBy("whole").agg(F.min("low").alias("low"), F.max("high").alias("high")).join(kinds.where("n = 1").select("whole", "text_key", "first"), "whole")
-    edges = edges.select("text_key", (F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high") + length).alias("high"))
-
-    spans = tables.keep(inside.union(edges).groupBy("text_key").agg(F.collect_set(F.struct("low", "high")).alias("spans")))
-    tables.drop(again, kinds, pieces, compared)
+    pieces = tables.keep(one_text.mapInArrow(_pieces(length), _PIECE + ", kinds long"))
+    few, found, used = [pieces.where(F.col("kinds") <= GROUP_ROWS)], [inside], [again, kinds, pieces]
+    for width in _widths(length):
+        many = pieces.where(F.col("kinds") > GROUP_ROWS)
+        if many.isEmpty():
+            break
+        parts = tables.keep(many.mapInArrow(_parts(length, width), _PIECE))
+        alike = parts.groupBy("anchor", "whole").agg(F.sum("n").alias("n"), F.count("*").alias("runs"), F.min(F.struct("text_key", "first", "piece")).alias("one"))
+        alike = tables.keep(alike.select("anchor", "whole", "n", "runs", "one.*"))
+        found.append(parts.where("n = 1").join(alike.where("runs > 1").select("whole"), "whole").select(
+            "text_key", F.col("first").alias("low"), (F.col("first") + F.length("piece")).alias("high")))
+        mixed = alike.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        pieces = tables.keep(alike.drop("runs").join(mixed, "anchor"))
+        few.append(pieces.where(F.col("kinds") <= GROUP_ROWS))
+        used += [parts, alike, pieces]
+    dealt = reduce(DataFrame.unionByName, few).drop("kinds").repartition("anchor").sortWithinPartitions("anchor")
+    found.append(dealt.mapInArrow(_compare(length), "text_key long, low long, high long"))
+
+    spans = tables.keep(reduce(DataFrame.union, found).groupBy("text_key").agg(F.collect_set(F.struct("low", "high")).alias("spans")))
+    tables.drop(*used)
     none = F.array().cast("array<struct<low:bigint,high:bigint>>")
     return keyed.join(spans, "text_key", "left").select("doc_id", "text", F.coalesce("spans", none).alias("spans")).mapInArrow(
         _cut, "doc_id long, n_bytes long, spans array<struct<low:long,high:long>>, kept binary")

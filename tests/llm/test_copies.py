@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 
 from starforge.llm import repeats, set_join, vectors
+from starforge.llm.tables import RunTables
 
 SCHEMA = "doc_id long, text string, set_id string, n_shingles string"  # the last two clash with names used inside
 
@@ -80,6 +81,24 @@ def test_repeated_passages(spark, texts, monkeypatch, group_rows):
     assert Counter((r["doc_id"], r["n_bytes"], tuple((s["low"], s["high"]) for s in r["spans"]), bytes(r["kept"])) for r in got) == want
 
 
+def test_frequent_passage_takes_few_rows_for_each_copy(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_ROWS", 2)
+    sizes, keep = [], RunTables.keep
+
+    def counted(self, *args, **options):
+        table = keep(self, *args, **options)
+        sizes.append(table.count())
+        return table
+    monkeypatch.setattr(RunTables, "keep", counted)
+    rng = random.Random(7)  # made-up texts: one passage in surroundings that differ
+    own = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(40))
+    passage = own() + own()
+    rows = [(i, f"{own()} {passage} {own()}") for i in range(60)]
+    found = repeats.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(len(r["spans"]) == 1 and r["n_bytes"] - len(r["kept"]) >= len(passage) for r in found)
+    assert max(sizes) < 30 * len(rows)
+
+
 def test_near_vectors(spark):
     rng = random.Random(5)
     rows: list[tuple] = []

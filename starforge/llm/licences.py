@@ -1,27 +1,27 @@
 """Licence notices in documents, found by a trained paragraph classifier and confirmed against templates.
 
-A logistic regression over words and pairs of words tells notices of licence families from other passages.  It learns
-from the templates below, alone and within prose of the corpus, and from passages without any.  A passage that reads
+A logistic regression over the words and pairs of words of notices tells licence families from other passages.  It learns
+from the templates below and from all passages of the corpus that don't speak of rights.  A passage that reads
 like a notice but fits no family well enough is ``unknown``.  Long paragraphs are read in overlapping passages, so a
 notice counts for as much in them as on a line of its own.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.tables import RunTables
 
-PLAIN_PASSAGES = 20_000  # passages without notice, about, that are learned from; a bound on training, not on the search
-MIXED_PASSAGES = 50  # of them, as many also hold each template
+PLAIN_WEIGHT = 100.0  # of all passages without notice together, when each template weighs 1
 
 STEP_WORDS = 20  # a passage has twice as many words and starts so many after the one before it
 
@@ -66,12 +66,23 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""))
 
 
-def _terms() -> PipelineModel:
-    """Words and pairs of words as sparse vectors."""
-    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+")
-    single = HashingTF(inputCol="words", outputCol="single", numFeatures=1 << 13, binary=True)
-    pairs, double = NGram(n=2, inputCol="words", outputCol="pairs"), HashingTF(inputCol="pairs", outputCol="double", numFeatures=1 << 13, binary=True)
-    return PipelineModel([words, single, pairs, double, VectorAssembler(inputCols=["single", "double"], outputCol="features")])
+def _vocabulary(notices: Sequence[str]) -> list[str]:
+    """Words and pairs of words of the notices, but for those of stop words alone."""
+    stop, terms = set(StopWordsRemover.loadDefaultStopWords("english")), set()
+    for notice in notices:
+        words = re.findall(r"[^\W_]+", notice.lower())
+        terms |= {w for w in words if w not in stop} | {f"{a} {b}" for a, b in zip(words, words[1:]) if not {a, b} <= stop}
+    return sorted(terms)
+
+
+def with_terms(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Add the terms of the vocabulary that ``text`` has, words before pairs, each once and in order."""
+    known = [F.array(*[F.lit(t) for t in vocabulary if (" " in t) == pair]) for pair in (False, True)]
+    rows = rows.withColumn("words", F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).withColumn("terms", F.array_sort(F.array_intersect("words", known[0])))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    # Each pair has a word that is a term too, so most texts need no look at their pairs.
+    more = F.concat("terms", F.array_sort(F.array_intersect(pairs, known[1])))
+    return rows.withColumn("terms", F.when(F.size("terms") > 0, more).otherwise(F.col("terms"))).drop("words")
 
 
 @dataclass
@@ -89,7 +100,9 @@ class LicenceModel:
         notice, null and empty texts give no row.
         """
         chances = vector_to_array("probability")
-        found = self.steps.transform(passages(docs)).select("row", "doc_id", "paragraph", "passage", "text", chances.alias("chances"))
+        # Without any term a passage is plain.
+        likely = with_terms(passages(docs), self.steps.stages[0].vocabulary).where(F.size("terms") > 0)
+        found = self.steps.transform(likely).select("row", "doc_id", "paragraph", "passage", "text", chances.alias("chances"))
         # The last two classes are notices of no family and other passages.
         found = found.where(1 - F.element_at("chances", -1) > self.limit)
         best = F.array_max(F.slice("chances", 1, len(self.families)))
@@ -123,28 +136,28 @@ def _one_for_each_notice(found: DataFrame) -> DataFrame:
 
 
 def learn_licences(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> LicenceModel:
-    """Learn from the templates and from a sample of the passages of ``docs`` (doc_id, text).
+    """Learn from the templates and from all passages of ``docs`` (doc_id, text).
 
-    Passages of lines that speak of licences or rights are not taken as plain ones.  The limit for calling a passage a notice is
-    such that at most one in a thousand plain passages which the model has not seen exceeds it.
+    Passages of lines that speak of licences or rights are not taken as plain ones.  Those with the same terms are learned
+    from as one row with their number as weight.  The limit for calling a passage a notice is such that at most one in a
+    thousand plain passages exceeds it.
     """
     spark, tables = docs.sparkSession, RunTables(docs.sparkSession, "licences")
     families = sorted(templates)
-    classes = {name: float(i) for i, name in enumerate(families)} | {"other": float(len(families)), "none": float(len(families) + 1)}
-    plain = passages(docs).where(~F.col("of_rights")).select("text").withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
-    share = PLAIN_PASSAGES / max(1, docs.count() * 20)
-    plain = tables.keep(plain.where(F.col("draw") < int(min(1.0, share) * (1 << 30))).distinct())
-    notices = [(text, classes[name]) for name in families for text in templates[name]] + [(text, classes["other"]) for text in OTHER]
-    notices = spark.createDataFrame(notices, "text string, label double")
-    some = F.broadcast(plain.orderBy("draw").limit(MIXED_PASSAGES).select(F.substring("text", 1, 300).alias("prose")))
-    mixed = notices.join(some).select(F.concat_ws(" ", "prose", "text").alias("text"), "label")  # templates times MIXED_PASSAGES rows
-    none = plain.withColumn("label", F.lit(classes["none"]))
-    # The same prose without notice weighs as much, so that its own words don't speak for one.
-    bare = some.select(F.col("prose").alias("text"), F.lit(classes["none"]).alias("label"), F.lit(float(notices.count())).alias("weight"))
-    rows = notices.withColumn("weight", F.lit(20.0)).union(mixed.withColumn("weight", F.lit(1.0))).union(bare).union(none.where("draw % 2 = 0").select("text", "label", F.lit(0.2)))
-    terms = _terms()
-    fitted = LogisticRegression(maxIter=20, regParam=1e-3, weightCol="weight", family="multinomial").fit(terms.transform(rows))
-    steps = PipelineModel([*terms.stages, fitted])
-    unseen = steps.transform(none.where("draw % 2 = 1")).select((1 - F.element_at(vector_to_array("probability"), -1)).alias("notice"))
-    limit = unseen.agg(F.percentile_approx("notice", 0.999, 10_000)).first()[0] or 0.0
+    notices = [(text, float(i)) for i, name in enumerate(families) for text in templates[name]] + [(text, float(len(families))) for text in OTHER]
+    vocabulary = _vocabulary([text for text, _ in notices])
+    plain = with_terms(passages(docs).where(~F.col("of_rights")).select("text"), vocabulary)
+    plain = tables.keep(plain.groupBy("terms").agg(F.count("*").alias("n")))
+    # A passage without any term is plain, also if there are no documents.
+    plain = plain.union(spark.createDataFrame([([], 1)], plain.schema))
+    total = plain.agg(F.sum("n")).first()[0]
+    rows = with_terms(spark.createDataFrame(notices, "text string, label double"), vocabulary).select("terms", "label", F.lit(1.0).alias("weight"))
+    rows = rows.union(plain.select("terms", F.lit(float(len(families) + 1)), F.col("n") * (PLAIN_WEIGHT / total)))
+    terms = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+    terms.setBinary(True).setMinTF(1.0)
+    fitted = LogisticRegression(maxIter=50, regParam=1e-3, weightCol="weight", family="multinomial").fit(terms.transform(rows))
+    steps = PipelineModel([terms, fitted])
+    # Rounded up, the chances are so few that their counts fit one row.
+    chance = F.ceil((1 - F.element_at(vector_to_array("probability"), -1)) * 10_000) / 10_000
+    limit = steps.transform(plain).groupBy(chance.alias("notice")).agg(F.sum("n").alias("n")).agg(F.percentile("notice", 0.999, F.col("n"))).first()[0]
     return LicenceModel(families, steps, max(0.5, float(limit)), templates)

@@ -201,3 +201,13 @@ def test_licences_within_long_lines(spark):
     rows += [(9, f"{prose} Licensed under CC BY-SA 4.0. {prose} Released under the MIT License. {prose}"), (10, prose)]
     found = licences.learn_licences(docs).find(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["licence"]) for r in found) == [(0, "MIT"), (9, "CC-BY-SA"), (9, "MIT"), (150, "MIT"), (400, "MIT"), (1000, "MIT"), (2000, "MIT")]
+
+
+def test_all_passages_teach_what_is_no_notice(spark, monkeypatch):
+    kept, keep = [], RunTables.keep
+    monkeypatch.setattr(RunTables, "keep", lambda self, *args: kept.append(keep(self, *args)) or kept[-1])
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("A general line "), "id").alias("text"))
+    licences.learn_licences(docs)
+    assert [table.agg(F.sum("n")).first()[0] for table in kept] == [3000]
+    found = licences.learn_licences(docs.limit(0)).find(spark.createDataFrame([(1, "Released under the MIT License."), (2, "A line.")], "doc_id long, text string"))
+    assert [(r["doc_id"], r["licence"]) for r in found.collect()] == [(1, "MIT")]

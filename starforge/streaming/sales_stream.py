@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.merge import upsert
 from ..plans import retail, warehouse
+from ..plans.cycle import write_outcome
 from ..session import new_run_folder
 from ..sources.sinks import Warehouse
 from ..sources.tables import scan_source, table_path
@@ -49,11 +50,15 @@ def load_sales_stream(spark: SparkSession, root: str, source_path: str, wh: Ware
         ids = orders.select("id").distinct()
         lines = items.join(ids.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
         uses = coupons.join(ids.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
-        accepted, rejects = retail.clean_sales(lines, orders, products, uses)
-        rows, load_rejects = warehouse.load_fact_sales(accepted, dims)
+        staging = new_run_folder(spark, f"sales-batch-{run_id}")
+        sales = retail.clean_sales(lines, warehouse.resolve_orders(orders, dims), products, uses)
+        accepted, rejects, _, _ = write_outcome(sales, f"{staging}/clean")
+        rows, load_rejects, loaded, _ = write_outcome(warehouse.load_fact_sales(accepted, dims), f"{staging}/fact")
         old = wh.read("fact_sales", paths)
-        fact = rows if old is None else upsert(old, rows, ["order_item_id"])
-        written = {"fact_sales": wh.write(fact, "fact_sales", run_id)}
+        if old is None and loaded:
+            written = {"fact_sales": f"{staging}/fact/_kind=accepted"}
+        else:
+            written = {"fact_sales": wh.write(rows if old is None else upsert(old, rows, ["order_item_id"]), "fact_sales", run_id)}
         append_rejects(wh, rejects.unionByName(load_rejects), run_id)
         return written
 

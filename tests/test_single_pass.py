@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from starforge.operators.keys import number_rows
 from starforge.operators.quality import REJECT_COLUMNS
 from starforge.operators.scd import replay_history
-from starforge.plans import retail
+from starforge.plans import cycle_jobs, retail, warehouse, warehouse_jobs
 from starforge.plans.model import RetailModel
+from starforge.sources import capture
 
 
 def plan_of(df: DataFrame) -> str:
@@ -53,3 +55,19 @@ def test_history_deals_polls_out_by_day_and_by_key_only(spark):
     assert [(r["v"], str(r["effective_from"]), r["is_current"]) for r in versions.orderBy("effective_from").collect()] == [
         ("a", "1900-01-01", False), ("c", "2025-01-02", True)]
     assert plan_of(versions).count("Exchange hashpartitioning") == 2
+
+
+def shuffles(spark, build) -> int:
+    """How often rows are dealt out by a key when no table is small enough to send to every task."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return plan_of(build()).count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_copies_of_lines_are_found_where_their_order_is_looked_up(spark, sf001):
+    raw = RetailModel.from_path(spark, sf001).raw
+    # Lines by product and by order, besides products, orders and discounts.
+    assert shuffles(spark, lambda: retail.clean_sales(*[raw[t] for t in ("shop_order_items", "shop_orders", "shop_products", "shop_order_coupons")]).rows) == 5

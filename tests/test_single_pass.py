@@ -71,3 +71,9 @@ def test_copies_of_lines_are_found_where_their_order_is_looked_up(spark, sf001):
     raw = RetailModel.from_path(spark, sf001).raw
     # Lines by product and by order, besides products, orders and discounts.
     assert shuffles(spark, lambda: retail.clean_sales(*[raw[t] for t in ("shop_order_items", "shop_orders", "shop_products", "shop_order_coupons")]).rows) == 5
+
+
+def test_copies_of_payments_and_shipments_are_found_where_their_order_is_looked_up(spark, sf001):
+    raw = RetailModel.from_path(spark, sf001).raw
+    assert shuffles(spark, lambda: retail.clean_payments(raw["shop_payments"], raw["shop_orders"]).rows) == 2
+    assert shuffles(spark, lambda: retail.clean_shipments(raw["shop_shipments"], raw["shop_orders"]).rows) == 2

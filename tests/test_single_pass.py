@@ -77,3 +77,9 @@ def test_copies_of_payments_and_shipments_are_found_where_their_order_is_looked_
     raw = RetailModel.from_path(spark, sf001).raw
     assert shuffles(spark, lambda: retail.clean_payments(raw["shop_payments"], raw["shop_orders"]).rows) == 2
     assert shuffles(spark, lambda: retail.clean_shipments(raw["shop_shipments"], raw["shop_orders"]).rows) == 2
+
+
+def test_orders_are_moved_only_to_their_customer_and_address(spark):
+    orders = spark.createDataFrame([], "id long, user_id long, shipping_address_id long, order_date timestamp, status string")
+    dims = SimpleNamespace(customer=spark.range(3).toDF("user_id"), geography=spark.range(3).toDF("address_id"))
+    assert shuffles(spark, lambda: warehouse.resolve_orders(orders, dims)) == 4

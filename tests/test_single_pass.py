@@ -83,3 +83,14 @@ def test_orders_are_moved_only_to_their_customer_and_address(spark):
     orders = spark.createDataFrame([], "id long, user_id long, shipping_address_id long, order_date timestamp, status string")
     dims = SimpleNamespace(customer=spark.range(3).toDF("user_id"), geography=spark.range(3).toDF("address_id"))
     assert shuffles(spark, lambda: warehouse.resolve_orders(orders, dims)) == 4
+
+
+def test_shipments_are_not_gathered_by_carrier(spark, sf001):
+    m = RetailModel.from_path(spark, sf001)
+    shipments = m.accepted("shipment")
+    loaded = warehouse.load_fact_shipment(shipments, m.dims)
+    assert "Exchange hashpartitioning(collate(carrier_name" not in plan_of(loaded.rows)
+    # Whatever its spelling, a carrier is found.
+    other = warehouse.load_fact_shipment(shipments.withColumn("carrier_name", F.upper("carrier_name")), m.dims)
+    names = lambda outcome: Counter(r["carrier_name"] for r in outcome[0].select("carrier_name").collect())
+    assert names(other) == names(loaded) and None not in names(loaded)

@@ -94,3 +94,11 @@ def test_shipments_are_not_gathered_by_carrier(spark, sf001):
     other = warehouse.load_fact_shipment(shipments.withColumn("carrier_name", F.upper("carrier_name")), m.dims)
     names = lambda outcome: Counter(r["carrier_name"] for r in outcome[0].select("carrier_name").collect())
     assert names(other) == names(loaded) and None not in names(loaded)
+
+
+def test_fingerprints_are_shuffled_as_bytes(spark):
+    feed = spark.createDataFrame([(1, "2025-01-01", 5), (1, "2025-01-02", 6)], "id long, extracted_at string, version int").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in capture.FINGERPRINT_FIELDS if c != "version"])
+    found = capture.current_fingerprints(feed)
+    assert found.collect() == feed.filter("version = 6").select(F.col("id").alias("product_id"), capture.fingerprint().alias("fp")).collect()
+    assert "unhex" in plan_of(found)

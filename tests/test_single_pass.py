@@ -102,3 +102,11 @@ def test_fingerprints_are_shuffled_as_bytes(spark):
     found = capture.current_fingerprints(feed)
     assert found.collect() == feed.filter("version = 6").select(F.col("id").alias("product_id"), capture.fingerprint().alias("fp")).collect()
     assert "unhex" in plan_of(found)
+
+
+def test_load_rejects_come_from_a_committed_warehouse(spark, sf001, monkeypatch):
+    cycles, start = [], cycle_jobs.new_cycle
+    monkeypatch.setattr(cycle_jobs, "new_cycle", lambda *args: cycles.append(start(*args)) or cycles[-1])
+    found = warehouse_jobs.load_warehouse(spark, sf001)
+    assert {r["rule_name"] for r in found.collect()} <= {"orphan_key", "date_not_in_dim"}
+    assert cycles[0].wh.catalog().select("run_id").distinct().count() == 1
